@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(f"{round(v, 12) + 0.0:.9g}")
     if isinstance(v, Decimal):
         return float(f"{float(v):.12g}")
     if isinstance(v, (dt.datetime, dt.date)):
