@@ -22,20 +22,33 @@ def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Shape of each layout, used to pick the one format worth trying for a cell.
+_DAY = "[0-9]{1,2}"
+_TIME_SHAPES = {"": "", " H:m:s": f" {_DAY}:{_DAY}:{_DAY}", " H:m": f" {_DAY}:{_DAY}"}
+
+
+def _shape(layout: str, suffix: str) -> str:
+    sep = "[" + layout[1] + "]"
+    return f"^{_DAY}{sep}{_DAY}{sep}[0-9]{{4}}{_TIME_SHAPES[suffix]}$"
+
+
 def parse_sheet_date(col: Column | str) -> Column:
     """Read a sheet cell as a date.
 
-    Tries ``d/M/yyyy``, ``d-M-yyyy`` and ``d.M.yyyy`` (each optionally with
-    ``H:m:s`` or ``H:m``), then an ISO date or timestamp; anything else is NULL.
+    Accepts ``d/M/yyyy``, ``d-M-yyyy`` and ``d.M.yyyy`` (each optionally with
+    ``H:m:s`` or ``H:m``), then an ISO date or timestamp; anything else,
+    including impossible dates, is NULL.  The cell's shape selects the single
+    layout to try, so each cell costs at most one parse attempt.
     """
     text = F.trim(_col(col))
-    attempts = [
-        F.try_to_timestamp(text, F.lit(layout + suffix))
-        for suffix in TIME_SUFFIXES
-        for layout in DAY_FIRST_LAYOUTS
-    ]
-    attempts.append(F.when(text.rlike(ISO_PREFIX), F.try_to_timestamp(text)))
-    return F.to_date(F.coalesce(*attempts))
+    parsed = None
+    for suffix in TIME_SUFFIXES:
+        for layout in DAY_FIRST_LAYOUTS:
+            cond = text.rlike(_shape(layout, suffix))
+            value = F.try_to_timestamp(text, F.lit(layout + suffix))
+            parsed = F.when(cond, value) if parsed is None else parsed.when(cond, value)
+    parsed = parsed.when(text.rlike(ISO_PREFIX), F.try_to_timestamp(text))
+    return F.to_date(parsed)
 
 
 def parse_day_first_or_iso(col: Column | str) -> Column:

@@ -21,11 +21,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[
 
 
 def contains_any(cells: Sequence[str], needle: str) -> Column:
-    """True when any of the text cells contains ``needle`` (case-insensitive)."""
+    """True when any of the text cells contains ``needle`` (case-insensitive).
+
+    A cell is lower-cased only when it holds the needle's rarest-looking
+    character (its last one, e.g. the ``:`` of a banner), a cheap byte search
+    that skips the copy for almost every cell.
+    """
     needle = needle.lower()
+    probe = needle[-1]
     hit = F.lit(False)
     for c in cells:
-        hit = hit | F.coalesce(F.lower(F.col(c)).contains(needle), F.lit(False))
+        cell = F.col(c)
+        found = F.when(cell.contains(probe) | cell.contains(probe.upper()), F.lower(cell).contains(needle))
+        hit = hit | F.coalesce(found, F.lit(False))
     return hit
 
 

@@ -17,11 +17,14 @@ accounts that have completed transfers.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_index, month_start
 from ledgerlake.functions.numbers import round_half_up
+from ledgerlake.operators.materialize import materialize
 from ledgerlake.operators.temporal import asof_lookup, people_by_code, person_names, team_at
 from ledgerlake.sources.bronze import Bronze
 from ledgerlake.sources.feeds import COMPLETED, clean_transfers
@@ -301,9 +304,10 @@ class NetFlowInputs:
     def __init__(self, spark: SparkSession, path: str):
         self.bronze = Bronze(spark, path)
 
-    @property
+    @cached_property
     def movements(self) -> DataFrame:
-        return load_movements(self.bronze.flow_sheet_rows)
+        """Typed movements, stored once: inflows and redemptions both read them."""
+        return materialize(load_movements(self.bronze.flow_sheet_rows))
 
     @property
     def inflows(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import month_start, parse_sheet_date
 from ledgerlake.functions.numbers import parse_plain_decimal
 from ledgerlake.functions.text import normalize_text, upper_code_or_null
+from ledgerlake.operators.materialize import materialize
 from ledgerlake.operators.rows import strip_report_rows
 from ledgerlake.sources.bronze import Bronze
 
@@ -75,10 +76,17 @@ def replace_months_by_latest_file(accepted: DataFrame) -> DataFrame:
     )
 
 
-def load_movements(raw: DataFrame) -> DataFrame:
-    """Typed movements after banner/footer removal, rejection and month replacement."""
+def load_movements(raw: DataFrame, stored: bool = True) -> DataFrame:
+    """Typed movements after banner/footer removal, rejection and month replacement.
+
+    With ``stored`` the accepted rows are materialised once in the shared
+    checkpoint folder, because month replacement reads them twice (to find each
+    month's latest file, then to keep its rows).
+    """
     parsed = parse_movements(sheet_body(raw))
     accepted = parsed.filter(F.col("reason").isNull()).select(*MOVEMENT_COLUMNS)
+    if stored:
+        accepted = materialize(accepted)
     return replace_months_by_latest_file(accepted)
 
 
