@@ -42,8 +42,7 @@ def sf_tiny():
 @pytest.fixture(scope="session")
 def odd_dir():
     """Small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture()
