@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_index, month_start
 from ledgerlake.functions.numbers import round_half_up
-from ledgerlake.operators.materialize import materialize
 from ledgerlake.operators.temporal import asof_lookup, people_by_code, person_names, team_at
 from ledgerlake.sources.bronze import Bronze
 from ledgerlake.sources.feeds import COMPLETED, clean_transfers
@@ -306,8 +305,9 @@ class NetFlowInputs:
 
     @cached_property
     def movements(self) -> DataFrame:
-        """Typed movements, stored once: inflows and redemptions both read them."""
-        return materialize(load_movements(self.bronze.flow_sheet_rows))
+        """Typed movements; the parsed rows behind them are stored once (see
+        ``load_movements``), so inflows and redemptions both read that copy."""
+        return load_movements(self.bronze.flow_sheet_rows)
 
     @property
     def inflows(self) -> DataFrame:
