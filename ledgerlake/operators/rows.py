@@ -37,20 +37,25 @@ def contains_any(cells: Sequence[str], needle: str) -> Column:
     return hit
 
 
-def strip_report_rows(rows: DataFrame, cells: Sequence[str], banner: str, footer: int = 2,
-                      file_col: str = "source_file", order_col: str = "row_no") -> DataFrame:
-    """Drop report decoration from sheet rows.
+BANNER_FLAG = "_banner"
 
-    Rows where any of ``cells`` contains ``banner`` are removed first; then, per
-    file, the last ``footer`` remaining rows by ``order_col`` are removed unless
-    the file has ``footer`` rows or fewer.
 
-    The tail of each file is found with a top-``footer`` window (planned as a
-    partial ``WindowGroupLimit``, so a very large file ships only a few rows per
-    task) and reduced to one threshold per file; the per-file statistics are
-    one row per file and AQE broadcasts them back when small.
+def mark_banner(rows: DataFrame, cells: Sequence[str], banner: str) -> DataFrame:
+    """Add a boolean ``_banner`` column: any of ``cells`` contains ``banner``."""
+    return rows.withColumn(BANNER_FLAG, contains_any(cells, banner))
+
+
+def drop_report_tail(marked: DataFrame, footer: int = 2, file_col: str = "source_file",
+                     order_col: str = "row_no") -> DataFrame:
+    """Drop banner-flagged rows, then the last ``footer`` remaining rows of each file.
+
+    A file with ``footer`` rows or fewer keeps them all.  The tail of each file
+    is found with a top-``footer`` window (planned as a partial
+    ``WindowGroupLimit``, so a very large file ships only a few rows per task)
+    and reduced to one threshold per file; the per-file statistics are one row
+    per file and adaptive execution broadcasts them back when small.
     """
-    body = rows.filter(~contains_any(cells, banner))
+    body = marked.filter(~F.col(BANNER_FLAG))
     keys = body.select(file_col, order_col)
     w = Window.partitionBy(file_col).orderBy(F.col(order_col).desc())
     tail_start = (
@@ -64,5 +69,16 @@ def strip_report_rows(rows: DataFrame, cells: Sequence[str], banner: str, footer
     return (
         body.join(stats, file_col, "left")
         .filter((F.col("_rows") <= footer) | (F.col(order_col) < F.col("_footer_from")))
-        .drop("_rows", "_footer_from")
+        .drop("_rows", "_footer_from", BANNER_FLAG)
     )
+
+
+def strip_report_rows(rows: DataFrame, cells: Sequence[str], banner: str, footer: int = 2,
+                      file_col: str = "source_file", order_col: str = "row_no") -> DataFrame:
+    """Drop report decoration from sheet rows.
+
+    Rows where any of ``cells`` contains ``banner`` are removed first; then, per
+    file, the last ``footer`` remaining rows by ``order_col`` are removed unless
+    the file has ``footer`` rows or fewer (see ``drop_report_tail``).
+    """
+    return drop_report_tail(mark_banner(rows, cells, banner), footer, file_col, order_col)

@@ -14,7 +14,7 @@ from ledgerlake.functions.dates import month_start, parse_sheet_date
 from ledgerlake.functions.numbers import parse_plain_decimal
 from ledgerlake.functions.text import normalize_text, upper_code_or_null
 from ledgerlake.operators.materialize import materialize
-from ledgerlake.operators.rows import strip_report_rows
+from ledgerlake.operators.rows import BANNER_FLAG, drop_report_tail, mark_banner, strip_report_rows
 from ledgerlake.sources.bronze import Bronze
 
 BANNER = "filtros aplicados:"
@@ -36,10 +36,13 @@ def parse_movements(body: DataFrame) -> DataFrame:
     """Typed movement columns plus the raw cells and a rejection reason.
 
     ``reason`` is NULL for a loadable row, else the first failing check:
-    ``bad_date``, ``bad_account``, ``no_advisor``, ``bad_amount``.
+    ``bad_date``, ``bad_account``, ``no_advisor``, ``bad_amount``.  A banner
+    flag column, when present, is carried along.
     """
     sign = F.upper(F.trim("aux"))
+    carried = [BANNER_FLAG] if BANNER_FLAG in body.columns else []
     parsed = body.select(
+        *carried,
         "source_file",
         "row_no",
         parse_sheet_date("data").alias("data_ref"),
@@ -60,6 +63,20 @@ def parse_movements(body: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
+def parsed_sheet_body(raw: DataFrame, stored: bool = True) -> DataFrame:
+    """Parsed movement rows of the sheet body (banner and footer removed).
+
+    Every row is flagged and parsed in one pass over the cells; with
+    ``stored`` that pass is materialised once, so the per-file footer
+    statistics and the body are read from the stored copy instead of
+    scanning and testing every cell again.
+    """
+    parsed = parse_movements(mark_banner(raw, SHEET_CELLS, BANNER))
+    if stored:
+        parsed = materialize(parsed)
+    return drop_report_tail(parsed, FOOTER_ROWS)
+
+
 def replace_months_by_latest_file(accepted: DataFrame) -> DataFrame:
     """Apply files in name order, each replacing earlier rows of the months it covers.
 
@@ -79,30 +96,27 @@ def replace_months_by_latest_file(accepted: DataFrame) -> DataFrame:
 def load_movements(raw: DataFrame, stored: bool = True) -> DataFrame:
     """Typed movements after banner/footer removal, rejection and month replacement.
 
-    With ``stored`` the accepted rows are materialised once in the shared
-    checkpoint folder, because month replacement reads them twice (to find each
-    month's latest file, then to keep its rows).
+    With ``stored`` the parsed rows are materialised once in the shared
+    checkpoint folder: footer statistics and month replacement read them
+    several times (to find each month's latest file, then to keep its rows).
     """
-    parsed = parse_movements(sheet_body(raw))
-    accepted = parsed.filter(F.col("reason").isNull()).select(*MOVEMENT_COLUMNS)
-    if stored:
-        accepted = materialize(accepted)
+    accepted = parsed_sheet_body(raw, stored).filter(F.col("reason").isNull()).select(*MOVEMENT_COLUMNS)
     return replace_months_by_latest_file(accepted)
 
 
-def rejected_movements(raw: DataFrame) -> DataFrame:
+def rejected_movements(raw: DataFrame, stored: bool = True) -> DataFrame:
     """Sheet rows that cannot be loaded, with the reason and the original cells."""
-    parsed = parse_movements(sheet_body(raw))
+    parsed = parsed_sheet_body(raw, stored)
     return parsed.filter(F.col("reason").isNotNull()).select(
         "source_file", "row_no", "reason", "raw_data", "raw_captacao"
     )
 
 
-def unreadable_dates(raw: DataFrame) -> DataFrame:
+def unreadable_dates(raw: DataFrame, stored: bool = True) -> DataFrame:
     """Distinct date cells that do not parse, with row and file counts."""
-    body = sheet_body(raw)
-    bad = body.filter(F.col("data").isNotNull() & parse_sheet_date("data").isNull())
-    return bad.groupBy(F.col("data").alias("value")).agg(
+    body = parsed_sheet_body(raw, stored)
+    bad = body.filter(F.col("raw_data").isNotNull() & F.col("data_ref").isNull())
+    return bad.groupBy(F.col("raw_data").alias("value")).agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("source_file").alias("files")
     )
 
