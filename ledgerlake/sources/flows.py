@@ -16,11 +16,22 @@ from ledgerlake.functions.text import normalize_text, upper_code_or_null
 from ledgerlake.operators.materialize import materialize
 from ledgerlake.operators.rows import BANNER_FLAG, drop_report_tail, mark_banner, strip_report_rows
 from ledgerlake.sources.bronze import Bronze
+from ledgerlake.sources.workbooks import sheet_columns
 
 BANNER = "filtros aplicados:"
 SHEET_CELLS = ("data", "assessor", "cod_do_cliente", "tipo_de_captacao", "aux", "captacao")
 FOOTER_ROWS = 2
 
+# Display headers of the movement workbook and the columns they fill.
+WORKBOOK_HEADERS = {
+    "Data": "data",
+    "Assessor": "assessor",
+    "Cód do Cliente": "cod_do_cliente",
+    "Tipo de Captação": "tipo_de_captacao",
+    "Aux": "aux",
+    "Captação": "captacao",
+}
+
 MOVEMENT_COLUMNS = (
     "source_file", "row_no", "data_ref", "cod_xp", "cod_aai",
     "tipo_de_captacao", "sinal_captacao", "valor_captacao",
@@ -121,6 +132,12 @@ def unreadable_dates(raw: DataFrame, stored: bool = True) -> DataFrame:
     )
 
 
+def sheet_rows_from_workbooks(rows: DataFrame) -> DataFrame:
+    """Movement sheet rows (as landed in ``flow_sheet_rows``) from routed workbook rows."""
+    named = sheet_columns(rows, WORKBOOK_HEADERS)
+    return named.select("source_file", "row_no", *WORKBOOK_HEADERS.values())
+
+
 def flows_feed_load(spark: SparkSession, path: str) -> DataFrame:
     """Typed movement table: every month holds the rows of its latest delivery."""
     return load_movements(Bronze(spark, path).flow_sheet_rows)
