@@ -671,3 +671,31 @@ def people_without_goals(spark: SparkSession, path: str) -> DataFrame:
     """Active advisors without a goal assignment in force on the reference date."""
     g = GoalTables(spark, path)
     return people_missing_goals(g.bronze.advisor_memberships, g.history, g.as_of)
+
+
+def goal_constraints(dimension: DataFrame, history: DataFrame, targets: DataFrame) -> DataFrame:
+    """Keys, ranges and references the silver goal tables must respect, as findings."""
+    from ledgerlake.operators.quality import check_constraints
+
+    allowed_aggregations = [a for a in AGGREGATIONS if a != SILVER_REJECTED_AGGREGATION]
+    allowed_types = [t for t in INDICATOR_TYPES if t != SILVER_REJECTED_TYPE]
+    dim = check_constraints(dimension, "dim_indicators", ["indicator_code"], {
+        "dim_indicators_aggregation": F.col("aggregation").isin(*allowed_aggregations),
+        "dim_indicators_type": F.col("indicator_type").isin(*allowed_types),
+    })
+    hist = check_constraints(history, "assignments", ["crm_id", "indicator_code", "ano", "trimestre", "valid_from"], {
+        "assignments_weight_range": (F.col("weight") >= 0) & (F.col("weight") <= 100),
+        "assignments_validity": F.col("valid_to") >= F.col("valid_from"),
+        "assignments_quarter": F.col("trimestre").between(1, 4),
+    }, [("indicator_code", dimension, "indicator_code")])
+    tgt = check_constraints(targets, "targets", ["crm_id", "indicator_code", "period_start"], {
+        "targets_non_negative": F.col("valor_meta") >= 0,
+        "targets_bounds": (F.col("valor_minimo") <= F.col("valor_meta")) & (F.col("valor_meta") <= F.col("valor_superacao")),
+    }, [("indicator_code", dimension, "indicator_code")])
+    return dim.unionByName(hist).unionByName(tgt)
+
+
+def silver_constraints(spark: SparkSession, path: str) -> DataFrame:
+    """Constraint findings on the silver goal tables (keys, ranges, references)."""
+    g = GoalTables(spark, path)
+    return goal_constraints(g.dimension, g.history, g.targets)
