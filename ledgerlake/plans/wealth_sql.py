@@ -198,3 +198,19 @@ SELECT data_ref, trim(cod_xp) AS cod_xp, count(*) AS n_rows,
     count(*) - count(DISTINCT account_snapshots) AS exact_repeats
 FROM account_snapshots GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+
+def _profile_sql() -> str:
+    from ledgerlake.sources.bronze import SCHEMAS
+
+    parts = []
+    for name, dtype in SCHEMAS["account_snapshots"]:
+        blanks = f"count(*) FILTER (WHERE trim({name}) = '')" if dtype == "string" else "0"
+        parts.append(
+            f"SELECT '{name}' AS column_name, count(*) AS rows, count(DISTINCT {name}) AS distinct_values, "
+            f"count(*) - count({name}) AS nulls, CAST({blanks} AS BIGINT) AS blanks, "
+            f"min(data_carga) AS min_load, max(data_carga) AS max_load FROM account_snapshots")
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_PROFILE_SQL = _profile_sql()

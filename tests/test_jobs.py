@@ -106,3 +106,13 @@ def test_stream_equals_batch_load_across_restarts(spark, sf_tiny, scratch):
 
 def test_as_of_default_is_fixed():
     assert goals.DEFAULT_AS_OF == dt.date(2025, 12, 31)
+
+
+def test_warehouse_refresh_is_repeatable(spark, sf_tiny, scratch):
+    first = sorted(tuple(r) for r in closing.refresh_warehouse(spark, sf_tiny, root=scratch).collect())
+    second = sorted(tuple(r) for r in closing.refresh_warehouse(spark, sf_tiny, root=scratch).collect())
+    assert first == second
+    store = closing.warehouse(spark, scratch)
+    from ledgerlake.plans.returns import client_returns_fact
+    stored = store.read("client_returns").drop("data_carga")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, client_returns_fact(spark, sf_tiny).collect()))

@@ -13,6 +13,7 @@ from ledgerlake.operators.loads import (
     append_new_keys,
     merge_range,
     merged_state,
+    refresh_keep_history,
     replace_periods,
     upsert_dimension,
 )
@@ -159,6 +160,10 @@ def test_load_strategies_are_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
     assert sorted(r.v for r in once.collect()) == ["a", "b", "c"]
 
+    kept = refresh_keep_history(target.withColumn("data_carga", F.lit(D(2024, 1, 5))), source, ["m"], D(2024, 4, 1))
+    assert sorted((r.k, r.data_carga) for r in kept.collect()) == [
+        (1, D(2024, 1, 5)), (2, D(2024, 4, 1)), (3, D(2024, 4, 1))]
+
     replaced = replace_periods(target, source, ["m"])
     assert sorted(r.v for r in replace_periods(replaced, source, ["m"]).collect()) == ["a", "b2", "c"]
 
