@@ -204,16 +204,14 @@ def _with_totals(df: DataFrame) -> DataFrame:
     )
 
 
-def month_labels(flows: DataFrame) -> DataFrame:
+def month_labels(client_months: DataFrame) -> DataFrame:
     """Date label of each month: its last inflow date, else its last redemption date.
 
-    One row per calendar month, so the result is broadcast to the marts.
+    Rolled up from the per-client monthly aggregate (so the flows are read
+    once); one row per calendar month, so the result is broadcast to the marts.
     """
-    return flows.groupBy("month").agg(
-        F.coalesce(
-            F.max(F.when(F.col("is_inflow"), F.col("data_ref"))),
-            F.max(F.when(~F.col("is_inflow"), F.col("data_ref"))),
-        ).alias("data_ref")
+    return client_months.groupBy("month").agg(
+        F.coalesce(F.max("last_inflow_in_month"), F.max("last_redemption_in_month")).alias("data_ref")
     )
 
 
@@ -270,9 +268,9 @@ def attribute_advisors(marts: DataFrame, labels: DataFrame, memberships: DataFra
 
 
 def build_advisor_net_flow(inflows: DataFrame, redemptions: DataFrame, memberships: DataFrame) -> DataFrame:
-    flows = stacked_flows(inflows, redemptions)
-    marts = advisor_month_flows(client_month_flows(flows))
-    return attribute_advisors(marts, month_labels(flows), memberships)
+    client_months = client_month_flows(stacked_flows(inflows, redemptions))
+    marts = advisor_month_flows(client_months)
+    return attribute_advisors(marts, month_labels(client_months), memberships)
 
 
 def build_client_net_flow(inflows: DataFrame, redemptions: DataFrame, snapshots: DataFrame) -> DataFrame:
