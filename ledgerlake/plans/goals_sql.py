@@ -324,3 +324,78 @@ FROM active
 WHERE crm_id NOT IN (SELECT upper(crm_id) FROM in_force)
 GROUP BY crm_id
 """
+
+
+def _blank(col: str) -> str:
+    return f"({col} IS NULL OR trim({col}) = '')"
+
+
+def _in_list(values) -> str:
+    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
+
+
+def _rows_validation_sql() -> str:
+    from ledgerlake.plans.goals import AGGREGATIONS, CATEGORIES, INDICATOR_TYPES, UNITS
+
+    def required(col):
+        return col, f"CASE WHEN {_blank(col)} THEN 'missing' END"
+
+    def allowed(col, values):
+        return col, f"CASE WHEN NOT {_blank(col)} AND upper(trim({col})) NOT IN {_in_list(values)} THEN 'not allowed' END"
+
+    weight = _number("weight")
+    checks = {
+        "goal_indicators": [required("indicator_code"), required("indicator_name"), allowed("category", CATEGORIES),
+                            allowed("unit", UNITS), allowed("aggregation", AGGREGATIONS),
+                            allowed("indicator_type", INDICATOR_TYPES)],
+        "goal_assignments": [required("codigo_assessor_crm"), required("indicator_code"), required("valid_from"),
+                             ("weight", f"CASE WHEN NOT coalesce(upper(trim(indicator_type)) = 'CARD', false) THEN NULL "
+                                        f"WHEN {_blank('weight')} THEN 'missing' "
+                                        f"WHEN ({weight}) IS NULL OR ({weight}) <= 0 OR ({weight}) > 100 "
+                                        f"THEN 'out of range' END")],
+        "goal_targets": [required("codigo_assessor_crm"), required("indicator_code"), required("period_start"),
+                         ("target_value", f"CASE WHEN NOT {_blank('target_value')} AND ({_number('target_value')}) "
+                                          f"IS NULL THEN 'not allowed' END")],
+    }
+    parts = []
+    for sheet, items in checks.items():
+        for field, problem in items:
+            parts.append(f"SELECT '{sheet}' AS sheet, load_timestamp, row_number, '{field}' AS field, "
+                         f"{problem} AS problem, CAST({field} AS VARCHAR) AS value, 'ERROR' AS severity "
+                         f"FROM {sheet} WHERE ({problem}) IS NOT NULL")
+    return "\nUNION ALL\n".join(parts)
+
+
+GOAL_ROWS_VALIDATION_SQL = _rows_validation_sql()
+
+GOAL_SETUP_VALIDATION_SQL = "WITH " + GOAL_CTES + """,
+cur AS (
+    SELECT h.*, d.indicator_type FROM history h LEFT JOIN dimension d ON h.indicator_code = d.indicator_code
+    WHERE h.ano = 2025 AND h.trimestre = 4 AND h.is_current
+),
+qm AS (SELECT * FROM targets WHERE period_start >= DATE '2025-10-01' AND period_start < DATE '2026-01-01'),
+card AS (
+    SELECT crm_id, CAST(sum(weight) AS DECIMAL(7,2)) AS s FROM cur WHERE indicator_type = 'CARD' GROUP BY crm_id
+)
+SELECT 'card_weight' AS "check", crm_id, CAST(NULL AS VARCHAR) AS indicator_code, CAST(NULL AS DATE) AS period_start,
+    CASE WHEN s = 0 THEN 'CRITICO' WHEN abs(s - 100) <= 5 THEN 'PEQUENO' ELSE 'GRAVE' END AS severity,
+    CAST(s AS VARCHAR) AS detail
+FROM card WHERE s <> 100
+UNION ALL
+SELECT 'weighted_non_card', crm_id, indicator_code, NULL, 'PROBLEMA', CAST(weight AS VARCHAR)
+FROM cur WHERE indicator_type IN ('GATILHO', 'KPI') AND weight > 0
+UNION ALL
+SELECT 'duplicate', crm_id, indicator_code, NULL, 'PROBLEMA', CAST(count(*) AS VARCHAR)
+FROM cur GROUP BY crm_id, indicator_code HAVING count(*) > 1
+UNION ALL
+SELECT 'target_without_assignment', q.crm_id, q.indicator_code, q.period_start, 'PROBLEMA', CAST(q.valor_meta AS VARCHAR)
+FROM qm q WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.crm_id = q.crm_id AND c.indicator_code = q.indicator_code)
+UNION ALL
+SELECT 'assignment_without_target', c.crm_id, c.indicator_code, NULL, 'PROBLEMA', CAST(c.weight AS VARCHAR)
+FROM cur c WHERE c.indicator_type = 'CARD'
+  AND NOT EXISTS (SELECT 1 FROM qm q WHERE q.crm_id = c.crm_id AND q.indicator_code = c.indicator_code)
+UNION ALL
+SELECT 'incoherent_bounds', crm_id, indicator_code, period_start, 'PROBLEMA',
+    concat_ws('/', CAST(valor_minimo AS VARCHAR), CAST(valor_meta AS VARCHAR), CAST(valor_superacao AS VARCHAR))
+FROM qm WHERE coalesce(valor_minimo > valor_meta, false) OR coalesce(valor_meta > valor_superacao, false)
+"""
