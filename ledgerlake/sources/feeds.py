@@ -64,3 +64,30 @@ def returns_feed_clean(spark: SparkSession, path: str) -> DataFrame:
 def rates_feed_load(spark: SparkSession, path: str) -> DataFrame:
     """Daily benchmark series, one value per date, latest load winning."""
     return latest_rates(Bronze(spark, path).cdi_daily)
+
+
+def read_rate_records(spark: SparkSession, path: str) -> DataFrame:
+    """Landed benchmark-rate JSON (arrays of ``{"data": "dd/MM/yyyy", "valor": "0.050788"}``).
+
+    One row per date: the last record wins, by file name and then position in
+    the file (a JSON array file is read whole by one task, so ids follow the
+    file's order).  The rate is percent per day.
+    """
+    records = spark.read.schema("data string, valor string").option("multiLine", True).json(path)
+    positioned = records.select(
+        F.to_date(F.try_to_timestamp(F.trim("data"), F.lit("d/M/yyyy"))).alias("data_ref"),
+        F.trim("valor").try_cast("decimal(18,8)").alias("taxa_cdi"),
+        F.col("_metadata.file_name").alias("_file"),
+        F.monotonically_increasing_id().alias("_pos"),
+    ).filter(F.col("data_ref").isNotNull() & F.col("taxa_cdi").isNotNull())
+    return latest_per_key(positioned, ["data_ref"], [F.col("_file").desc(), F.col("_pos").desc()]) \
+        .select("data_ref", "taxa_cdi")
+
+
+def append_rate_records(stored: DataFrame | None, records: DataFrame, load_date) -> DataFrame:
+    """Add only the dates the stored series lacks; stored dates are never rewritten."""
+    stamped = records.withColumn("data_carga", F.lit(load_date).cast("date"))
+    if stored is None:
+        return stamped
+    return stored.unionByName(stamped.join(stored.select("data_ref"), "data_ref", "left_anti")
+                              .select(*stamped.columns))

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import zipfile
+from decimal import Decimal
 
 import pytest
 
@@ -55,3 +56,24 @@ def test_empty_workbook_is_an_error(spark, scratch):
     assert errors == [EMPTY]
     with pytest.raises(ValueError):
         ingest_workbooks(spark, scratch)
+
+
+def test_rate_records_last_wins_and_only_new_dates_load(spark, scratch):
+    import json
+
+    from ledgerlake.sources.feeds import append_rate_records, read_rate_records
+
+    with open(os.path.join(scratch, "cdi_2024-01-03.json"), "w") as fh:
+        json.dump([{"data": "02/01/2024", "valor": "0.043739"}, {"data": "03/01/2024", "valor": "0.043739"},
+                   {"data": "03/01/2024", "valor": "0.043800"}, {"data": "31/02/2024", "valor": "1"}], fh)
+    with open(os.path.join(scratch, "cdi_2024-01-05.json"), "w") as fh:
+        json.dump([{"data": "04/01/2024", "valor": "0.043739"}, {"data": "05/01/2024", "valor": "x"}], fh)
+    records = read_rate_records(spark, scratch)
+    got = sorted((r.data_ref, str(r.taxa_cdi)) for r in records.collect())
+    assert got == [(dt.date(2024, 1, 2), "0.04373900"), (dt.date(2024, 1, 3), "0.04380000"),
+                   (dt.date(2024, 1, 4), "0.04373900")]
+    stored = spark.createDataFrame([(dt.date(2024, 1, 2), Decimal("0.05"), dt.date(2024, 1, 2))],
+                                   "data_ref date, taxa_cdi decimal(18,8), data_carga date")
+    series = {r.data_ref: r for r in append_rate_records(stored, records, dt.date(2024, 1, 6)).collect()}
+    assert series[dt.date(2024, 1, 2)].taxa_cdi == Decimal("0.05")
+    assert series[dt.date(2024, 1, 3)].data_carga == dt.date(2024, 1, 6) and len(series) == 3
