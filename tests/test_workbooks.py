@@ -77,3 +77,21 @@ def test_rate_records_last_wins_and_only_new_dates_load(spark, scratch):
     series = {r.data_ref: r for r in append_rate_records(stored, records, dt.date(2024, 1, 6)).collect()}
     assert series[dt.date(2024, 1, 2)].taxa_cdi == Decimal("0.05")
     assert series[dt.date(2024, 1, 3)].data_carga == dt.date(2024, 1, 6) and len(series) == 3
+
+
+def test_grid_rows_pad_cut_skip_and_stop(spark):
+    from ledgerlake.sources.workbooks import grid_rows
+
+    rows = [
+        ("g", 1, ["code", "name", "weight"]),
+        ("g", 2, ["a", "A"]),                       # short row: padded
+        ("g", 3, [" ", None, ""]),                  # blank: skipped
+        ("g", 4, ["b", "B", "10", "extra"]),        # long row: cut
+        ("g", 10, ["c", "C", "5"]),                 # five absent rows before it: the grid ends
+        ("g", 11, ["d", "D", "1"]),
+        ("h", 3, ["x"]),
+        ("h", 9, ["y"]),                            # gap of five rows: ends file h
+    ]
+    df = spark.createDataFrame(rows, "source_file string, row_no bigint, cells array<string>")
+    got = sorted(tuple(r) for r in grid_rows(df).collect())
+    assert got == [("g", 2, ["a", "A", None]), ("g", 4, ["b", "B", "10"])]
