@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_index, month_start
 from ledgerlake.functions.numbers import round_half_up
+from ledgerlake.operators.materialize import materialize
 from ledgerlake.operators.temporal import asof_lookup, people_by_code, person_names, team_at
 from ledgerlake.sources.bronze import Bronze
 from ledgerlake.sources.feeds import COMPLETED, clean_transfers
@@ -307,15 +308,17 @@ class NetFlowInputs:
         ``load_movements``), so inflows and redemptions both read that copy."""
         return load_movements(self.bronze.flow_sheet_rows)
 
-    @property
+    @cached_property
     def inflows(self) -> DataFrame:
+        """Silver inflows, stored once: the marts and checks read them in several branches."""
         b = self.bronze
-        return inflow_facts(self.movements, b.transfer_requests, b.account_snapshots)
+        return materialize(inflow_facts(self.movements, b.transfer_requests, b.account_snapshots))
 
-    @property
+    @cached_property
     def redemptions(self) -> DataFrame:
+        """Silver redemptions, stored once for the same reason."""
         b = self.bronze
-        return redemption_facts(self.movements, b.transfer_requests, b.account_snapshots)
+        return materialize(redemption_facts(self.movements, b.transfer_requests, b.account_snapshots))
 
     @property
     def advisor_mart(self) -> DataFrame:
