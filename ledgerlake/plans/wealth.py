@@ -30,9 +30,16 @@ def _account(df: DataFrame) -> DataFrame:
     return df.withColumn("cod_xp", F.trim("cod_xp")).withColumn("cod_aai", F.upper(F.trim("cod_aai")))
 
 
-def _tiebreak() -> list:
-    """Remaining columns in a fixed order, so that equal-ranked rows resolve deterministically."""
-    return [F.col(c).asc_nulls_last() for c in SNAPSHOT_COLUMNS if c not in ("data_ref", "data_carga", "cod_xp", "cod_aai")]
+# Columns that break the remaining ties of each latest-row selection: exactly
+# the columns its output reads, so equal-ranked rows give one answer and the
+# scan still reads only what the job needs.
+DIMENSION_TIE = ("segmento", "profissao", "sexo", "data_nascimento", "status_cliente")
+MONTH_END_TIE = ("net_em_m", "aplicacao_financeira_declarada", "data_cadastro", "status_cliente")
+PROFILE_TIE = ("aplicacao_financeira_declarada", "data_nascimento", "status_cliente")
+
+
+def _tiebreak(cols) -> list:
+    return [F.col(c).asc_nulls_last() for c in cols]
 
 
 def latest_at(df: DataFrame, date_col: str = "data_ref") -> DataFrame:
@@ -44,7 +51,8 @@ def build_client_dimension(snapshots: DataFrame) -> DataFrame:
     rows = _account(snapshots)
     latest = latest_per_key(
         rows, ["cod_xp"],
-        [F.col("data_ref").desc(), F.col("data_carga").desc(), F.col("cod_aai").asc_nulls_last(), *_tiebreak()],
+        [F.col("data_ref").desc(), F.col("data_carga").desc(), F.col("cod_aai").asc_nulls_last(),
+         *_tiebreak(DIMENSION_TIE)],
     ).select(
         "cod_xp", "cod_aai",
         blank_to_null("segmento").alias("segmento"),
@@ -68,7 +76,8 @@ def month_end_positions(snapshots: DataFrame) -> DataFrame:
     rows = _account(snapshots).filter(F.col("net_em_m").isNotNull()).withColumn("month", month_start("data_ref"))
     return latest_per_key(
         rows, ["cod_xp", "month"],
-        [F.col("data_ref").desc(), F.col("data_carga").desc(), F.col("cod_aai").asc_nulls_last(), *_tiebreak()],
+        [F.col("data_ref").desc(), F.col("data_carga").desc(), F.col("cod_aai").asc_nulls_last(),
+         *_tiebreak(MONTH_END_TIE)],
     )
 
 
@@ -115,7 +124,7 @@ def build_client_profile_history(snapshots: DataFrame) -> DataFrame:
     rows = _account(snapshots)
     kept = latest_per_key(
         rows, ["data_ref", "cod_xp", "cod_aai"],
-        [F.col("data_carga").desc(), F.col("net_em_m").desc_nulls_last(), *_tiebreak()],
+        [F.col("data_carga").desc(), F.col("net_em_m").desc_nulls_last(), *_tiebreak(PROFILE_TIE)],
     )
     initial_load = rows.agg(F.min("data_ref")).scalar()
     accounts = rows.groupBy("cod_xp").agg(

@@ -2,10 +2,11 @@
 
 from ledgerlake.plans.sql_common import half_up_ratio
 
-_TIE = ("profissao, sexo, segmento, data_cadastro, data_nascimento, status_cliente, "
-        "aplicacao_financeira_declarada, net_em_m, receita_mes, captacao_liquida_em_m, net_renda_fixa, "
-        "net_renda_variavel, net_fundos, net_previdencia, net_fundos_imobiliarios")
-TIE = ", ".join(f"{c} ASC NULLS LAST" for c in _TIE.split(", "))
+from ledgerlake.plans.wealth import DIMENSION_TIE, MONTH_END_TIE, PROFILE_TIE
+
+
+def _tie(cols) -> str:
+    return ", ".join(f"{c} ASC NULLS LAST" for c in cols)
 
 SNAP_CTES = f"""
 snaps AS (
@@ -17,7 +18,7 @@ dimension AS (
         l.data_nascimento, l.status_cliente, s.data_cadastro, s.first_seen, s.last_seen
     FROM (
         SELECT *, row_number() OVER (PARTITION BY cod_xp ORDER BY data_ref DESC, data_carga DESC,
-                                     cod_aai ASC NULLS LAST, {TIE}) AS rn
+                                     cod_aai ASC NULLS LAST, {_tie(DIMENSION_TIE)}) AS rn
         FROM snaps
     ) l
     JOIN (SELECT cod_xp, min(data_cadastro) AS data_cadastro, min(data_ref) AS first_seen,
@@ -28,7 +29,8 @@ ends AS (
     SELECT * FROM (
         SELECT *, CAST(date_trunc('month', data_ref) AS DATE) AS month,
             row_number() OVER (PARTITION BY cod_xp, date_trunc('month', data_ref)
-                               ORDER BY data_ref DESC, data_carga DESC, cod_aai ASC NULLS LAST, {TIE}) AS rn
+                               ORDER BY data_ref DESC, data_carga DESC, cod_aai ASC NULLS LAST,
+                                        {_tie(MONTH_END_TIE)}) AS rn
         FROM snaps WHERE net_em_m IS NOT NULL
     ) WHERE rn = 1
 ),
@@ -63,7 +65,8 @@ wealth AS (
 kept AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY data_ref, cod_xp, cod_aai
-                                     ORDER BY data_carga DESC, net_em_m DESC NULLS LAST, {TIE}) AS rn
+                                     ORDER BY data_carga DESC, net_em_m DESC NULLS LAST,
+                                              {_tie(PROFILE_TIE)}) AS rn
         FROM snaps
     ) WHERE rn = 1
 ),

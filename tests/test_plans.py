@@ -29,3 +29,12 @@ def test_no_cartesian_or_python(spark, sf_tiny, job):
 def test_latest_row_selection_limits_before_shuffle(spark, sf_tiny):
     text = plan_text(wealth.client_dimension(spark, sf_tiny))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize("job", [wealth.client_wealth_monthly, wealth.client_dimension,
+                                 wealth.client_profile_history], ids=lambda f: f.__name__)
+def test_snapshot_scans_read_only_needed_columns(spark, sf_tiny, job):
+    import re
+
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan_text(job(spark, sf_tiny)))
+    assert schemas and all(len(s.split(",")) <= 12 for s in schemas)
