@@ -38,3 +38,17 @@ def test_snapshot_scans_read_only_needed_columns(spark, sf_tiny, job):
 
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan_text(job(spark, sf_tiny)))
     assert schemas and all(len(s.split(",")) <= 12 for s in schemas)
+
+
+@pytest.mark.parametrize("job", [net_flow.advisor_net_flow, wealth.client_wealth_monthly],
+                         ids=lambda f: f.__name__)
+def test_results_do_not_depend_on_partitioning(spark, sf_tiny, job):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(sorted(tuple(r) for r in job(spark, sf_tiny).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] and results[0]
