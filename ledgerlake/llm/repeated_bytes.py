@@ -25,11 +25,14 @@ from pyspark.sql import types as T
 
 from ledgerlake.llm.columns import LAST_ID, add_columns, row_chunks, text_bytes, without
 from ledgerlake.llm.rolling import WindowHash, anchors, changes
-from ledgerlake.llm.sketches import can_repeat, counter_bits, repeated_anchors
+from ledgerlake.llm.sketches import CounterSets, can_repeat, counter_bits, repeated_anchors
 
 ANCHOR_BYTES = 16
 NO_TEXT = 0xFF  # a byte that UTF-8 never uses
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 3 << 19
+HEAD = 5  # bytes compared at once to begin with
+TASK_SEGMENTS = 1 << 19
+NOBODY = (LAST_ID + 1, 0)
 EMPTY = np.zeros(0, np.int64)
 
 
@@ -59,7 +62,7 @@ class ByteStrings:
             _, _, place, parts = self.anchored(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
             yield parts[place[changes(place)]]
 
-    def segments(self, data: np.ndarray, rows: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def segments(self, data: np.ndarray, rows: np.ndarray, sets: CounterSets) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Row, start and number of strings of each segment that the sketch lets through, its hash and its anchor's."""
         sums, starts, place, parts = self.anchored(data, rows)
         own = changes(place)
@@ -73,64 +76,86 @@ class ByteStrings:
         return row, begin, count, self.hash.spans(sums, begin, begin + count + self.length - 1).view(np.int64), anchor.view(np.int64)
 
 
+def first_bytes(data: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` bytes from every position as one number; zeros follow the end."""
+    padded = np.concatenate([data, np.zeros(width, np.uint8)])
+    key = np.zeros(len(data), np.uint64)
+    for i in range(width):
+        key = (key << np.uint64(8)) | padded[i: i + len(data)]
+    return key
+
+
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """Positions ordered by the ``depth`` bytes (or more) that start there, by doubling the compared length."""
+    """Positions ordered by the ``depth`` bytes (or more) that start there, by doubling the compared length.
+
+    Keys carry their position in the low bits, so that plain sorting does; that
+    takes two ranks and a position in 64 bits, or up to 2**21 - 1 bytes.
+    """
     n = len(data)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    key = np.zeros(n, np.uint64)
-    for i in range(8):
-        key = (key << np.uint64(8)) | padded[i: i + n]
-    compared = 8
+    bits = np.uint64(n.bit_length())
+    place = np.arange(n, dtype=np.uint64)
+    compared = HEAD
+    key = first_bytes(data, compared)
     while True:
-        order = np.argsort(key)
+        if 3 * int(bits) < 64:
+            ordered = np.sort((key << bits) | place)
+            order = (ordered & np.uint64((1 << int(bits)) - 1)).astype(np.int32)
+            ordered >>= bits
+        else:
+            order = np.argsort(key).astype(np.int32)
+            ordered = key[order]
         if compared >= depth:
             return order
-        ordered = key[order]
-        rank = np.empty(n + compared, np.uint64)
-        rank[n:] = 0
-        rank[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]])).astype(np.uint64)
-        key = (rank[:n] << np.uint64(32)) | rank[compared:]
+        rank = np.zeros(n + compared, np.uint64)
+        rank[order] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        key = (rank[:n] << bits) | rank[compared:]
         compared *= 2
 
 
 def long_prefix_bounds(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Marks the places in ``order`` whose suffix shares fewer than ``length`` bytes with the one before.
 
-    Intervals of suffixes that start with one string are extended by the byte
-    before them, all strings of a length at once.  Where an interval ends at a
-    place not marked yet, the common prefix there has exactly that many bytes;
-    an interval that ends at a marked place leads to marked places only and is
-    dropped.
+    Common prefixes shorter than HEAD are read from the first bytes.  From
+    there, intervals of suffixes that start with one string are extended by the
+    byte before them, all strings of a length at once.  Where an interval ends
+    at a place not marked yet, the common prefix there has exactly that many
+    bytes; an interval that ends at a marked place leads to marked places only
+    and is dropped.
     """
-    n = len(data)
+    n, head = len(data), min(HEAD, length)
+    start = first_bytes(data, head)[order]
+    marked = np.ones(n + 1, bool)
+    marked[1:n] = start[1:] != start[:-1]
+    bounds = np.flatnonzero(marked).astype(np.int32)
+    start >>= np.uint64(8)
+    fresh = np.append(start[1:] == start[:-1], False)[bounds[1:] - 1]
+    left, right = bounds[:-1][fresh], bounds[1:][fresh] - 1
+
     before = data[order - 1]  # the Burrows-Wheeler transform; the first byte follows the last
-    by_byte = np.argsort(before, kind="stable")
-    lf = np.empty(n, np.int64)
-    lf[by_byte] = np.arange(n)
-    same = before[by_byte][1:] == before[by_byte][:-1]
-    following, previous = np.full(n, n), np.full(n, -1)
+    by_byte = np.argsort(before, kind="stable").astype(np.int32)
+    lf = np.empty(n, np.int32)
+    lf[by_byte] = np.arange(n, dtype=np.int32)
+    same = before[by_byte[1:]] == before[by_byte[:-1]]
+    following, previous = np.full(n, n, np.int32), np.full(n, -1, np.int32)
     following[by_byte[:-1][same]] = by_byte[1:][same]
     previous[by_byte[1:][same]] = by_byte[:-1][same]
-    marked = np.zeros(n + 1, bool)
-    marked[0] = marked[n] = True
-    left, right = np.zeros(1, np.int64), np.full(1, n - 1)
-    for _ in range(length):
+    for _ in range(head, length):
+        if not len(left):
+            break
         size = right - left + 1
-        at = np.arange(size.sum()) + np.repeat(left - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
+        at = np.arange(size.sum(), dtype=np.int32) + np.repeat(left - (np.cumsum(size) - size).astype(np.int32), size)
         new_left = np.sort(lf[at[previous[at] < np.repeat(left, size)]])
         new_right = np.sort(lf[at[following[at] > np.repeat(right, size)]])
         fresh = ~marked[new_right + 1]
         marked[new_right + 1] = True
         left, right = new_left[fresh], new_right[fresh]
-        if not len(left):
-            break
     return marked[:n]
 
 
-def first_holders(segments: list[bytes], holder: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every string in the segments whether a segment of an earlier document holds it too.
+def first_holders(segments: list[bytes], holder: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where strings start that a segment of an earlier document holds too.
 
-    Returns all segments' bytes joined, the start of each segment, and a mark on each start of a string to remove.
+    Returns the start of each segment in all their bytes joined, and a mark for each of these bytes.
     """
     data = np.frombuffer(b"".join(s + b"\xff" for s in segments), np.uint8)
     ends = np.cumsum([len(s) + 1 for s in segments])
@@ -142,7 +167,7 @@ def first_holders(segments: list[bytes], holder: np.ndarray, length: int) -> tup
     first = np.minimum.reduceat(np.where(room >= length, owner, LAST_ID)[order], shared)
     earliest = np.empty(len(data), np.int64)
     earliest[order] = np.repeat(first, np.diff(np.append(shared, len(data))))
-    return data, starts, (room >= length) & (earliest < owner)
+    return starts, (room >= length) & (earliest < owner)
 
 
 def remove_known_strings(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -160,57 +185,72 @@ def remove_known_strings(docs: DataFrame, id_column: str = "doc_id", text: str =
     keyed = docs.withColumn("_key", F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Segments with their first holder, each once for up to TASK_SEGMENTS distinct ones of a task."""
+        first: dict[bytes, tuple[int, int]] = {}
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             data, offsets = text_bytes(batch.column(1))
             for a, b in row_chunks(offsets):
                 part = data[offsets[a]: offsets[b]]
                 row, begin, count, _, anchor = strings.segments(part, offsets[a: b + 1] - offsets[a], sets.value)
-                if len(row):
-                    raw = part.tobytes()
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor), pa.array([raw[s:e] for s, e in zip(begin.tolist(), (begin + count + length - 1).tolist(), strict=True)], pa.binary()),
-                         pa.array(keys[a + row])], names=["anchor", "segment", "_key"])
-
-    def own_strings(rows: list[tuple[list[bytes], np.ndarray]]) -> pa.RecordBatch:
-        segments = [s for part, _ in rows for s in part]
-        holder = np.concatenate([h for _, h in rows])
-        data, starts, known = first_holders(segments, holder, length)
-        size = np.array([len(s) for s in segments])
-        hashed = strings.hash.spans(strings.hash.sums(strings.hash.bytes[data]), starts, starts + size)
+                raw = part.tobytes()
+                for s, e, held in zip(begin.tolist(), (begin + count + length - 1).tolist(), zip(keys[a + row].tolist(), (anchor >> 32).tolist(), strict=True), strict=True):
+                    segment = raw[s:e]
+                    if held < first.get(segment, NOBODY):
+                        first[segment] = held
+                if len(first) >= TASK_SEGMENTS:
+                    yield listed(first)
+                    first = {}
+        if first:
+            yield listed(first)
+
+    def listed(first: dict[bytes, tuple[int, int]]) -> pa.RecordBatch:
+        holder, anchor = zip(*first.values(), strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(anchor, pa.int32()), pa.array(first.keys(), pa.binary()), pa.array(holder, pa.int64())], names=["anchor", "segment", "_key"])
+
+    def own_strings(rows: list[tuple[np.ndarray, list[bytes], np.ndarray]]) -> pa.RecordBatch:
+        """What the first holder of each segment must remove of it."""
+        first: dict[bytes, int] = {}
+        group: dict[bytes, int] = {}
+        for anchor, part, holders in rows:
+            for place, segment, held in zip(anchor.tolist(), part, holders.tolist(), strict=True):
+                if held < first.get(segment, LAST_ID + 1):
+                    first[segment] = held
+                    group[segment] = place
+        segments, holder = list(first), np.fromiter(first.values(), np.int64, len(first))
+        size = np.fromiter(map(len, segments), np.int64, len(segments))
+        ends = np.cumsum(size)
+        hashed = strings.hash.spans(strings.hash.sums(strings.hash.bytes[np.frombuffer(b"".join(segments), np.uint8)]), ends - size, ends)
         masks = np.zeros(len(segments), np.int64)
-        for i in range(length - strings.part + 1):
-            inside = size - length >= i
-            masks[inside] |= known[starts[inside] + i].astype(np.int64) << i
+        _, number, members = np.unique(np.fromiter(group.values(), np.int64, len(group)), return_inverse=True, return_counts=True)
+        several = np.flatnonzero(members[number] > 1)  # the only segment of an anchor has no other to share a string with
+        if len(several):
+            starts, known = first_holders([segments[i] for i in several.tolist()], holder[several], length)
+            for i in range(length - strings.part + 1):
+                inside = size[several] - length >= i
+                masks[several[inside]] |= known[starts[inside] + i].astype(np.int64) << i
         return pa.RecordBatch.from_arrays([pa.array(holder), pa.array(hashed.view(np.int64)), pa.array(masks)], names=["_key", "h", "known"])
 
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come ordered by anchor; groups are closed between anchors, at about GROUP_BYTES."""
         held, size, last = [], 0, None
         for batch in batches:
-            anchor = batch.column(0).to_numpy(zero_copy_only=False)
-            segments, holder = batch.column(1).to_pylist(), batch.column(2).to_numpy(zero_copy_only=False)
-            bytes_so_far = np.cumsum([len(s) for s in segments])
-            bound = np.append(changes(anchor), len(anchor))
+            anchor, holder = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
+            segments = batch.column(1).to_pylist()
             begin = 0
-            for end, value in zip(bound[1:].tolist(), anchor[bound[:-1]].tolist(), strict=True):
-                first = end == bound[1]
-                if first and held and value != last and size >= GROUP_BYTES:
+            for end in [*changes(anchor)[1:].tolist(), len(anchor)]:
+                if held and size >= GROUP_BYTES and anchor[begin] != last:
                     yield own_strings(held)
                     held, size = [], 0
-                if end < len(anchor) and size + bytes_so_far[end - 1] - (bytes_so_far[begin - 1] if begin else 0) >= GROUP_BYTES:
-                    yield own_strings([*held, (segments[begin:end], holder[begin:end])])
-                    held, size, begin = [], 0, end
-                last = value
-            if begin < len(anchor):
-                held.append((segments[begin:], holder[begin:]))
-                size += int(bytes_so_far[-1] - (bytes_so_far[begin - 1] if begin else 0))
+                last = anchor[end - 1]
+                held.append((anchor[begin:end], segments[begin:end], holder[begin:end]))
+                size += sum(map(len, segments[begin:end]))
+                begin = end
         if held:
             yield own_strings(held)
 
     own = (
-        keyed.select("_key", text).mapInArrow(cut, "anchor long, segment binary, _key long")
-        .groupBy("anchor", "segment").agg(F.min("_key").alias("_key"))
+        keyed.select("_key", text).mapInArrow(cut, "anchor int, segment binary, _key long")
         .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(grouped, "_key long, h long, known long")
         .groupBy("_key").agg(F.collect_list(F.struct("h", "known")).alias("_own"))

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.llm.columns import LAST_ID, add_columns, row_chunks, text_bytes, without
 from ledgerlake.llm.rolling import WindowHash, anchors, changes
-from ledgerlake.llm.sketches import can_repeat, counter_bits, repeated_anchors
+from ledgerlake.llm.sketches import CounterSets, can_repeat, counter_bits, repeated_anchors
 
 ANCHOR_WORDS = 8
 MEAN_WORD_BYTES = 6
@@ -34,7 +34,7 @@ FIELDS = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.L
 class Words:
     """Words (runs of bytes other than space and 0x09-0x0D) of consecutive rows of a text column."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: CounterSets):
         self.data = data[offsets[0]: offsets[-1]]
         self.rows = offsets - offsets[0]
         n = len(self.data)
@@ -84,7 +84,7 @@ class WordWindows:
             _, _, place, parts = self.anchored(Words(data, offsets[a: b + 1]))
             yield parts[place[changes(place)]]
 
-    def candidates(self, words: Words, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(self, words: Words, sets: CounterSets) -> tuple[np.ndarray, np.ndarray]:
         """Starts of the windows that the sketch lets through, and the hashes of all words."""
         hashed, starts, place, parts = self.anchored(words)
         if not len(starts):

@@ -16,17 +16,31 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 20
+BLOCK_BITS = 16
+LEAST_BITS = 20
 FLUSH = 1 << 22
 
 
+class CounterSets:
+    """One bit set for each row of the sketch: the counters that reached two.  Sent compressed, unpacked once a worker."""
+
+    def __init__(self, sets: np.ndarray):
+        self.shape, self.packed, self.unpacked = sets.shape, pa.compress(sets.tobytes(), "zstd", asbytes=True), None
+
+    def rows(self) -> np.ndarray:
+        if self.unpacked is None:
+            size = self.shape[0] * self.shape[1]
+            self.unpacked = np.frombuffer(pa.decompress(self.packed, size, "zstd"), np.uint8).reshape(self.shape)
+        return self.unpacked
+
+
 def counter_bits(docs: DataFrame, text: str, bytes_per_anchor: float, most: int = 32) -> int:
     """log2 of the counters in a row: about twelve for each anchor, 2**``most`` at the most (2**29 bytes to send a row).
 
     A corpus too large for that makes the sketch pass more windows; what is found stays the same.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return min(most, max(BLOCK_BITS, math.ceil(math.log2(12 * total / bytes_per_anchor + 1))))
+    return min(most, max(LEAST_BITS, math.ceil(math.log2(12 * total / bytes_per_anchor + 1))))
 
 
 def cells(anchor: np.ndarray, bits: int, row: int) -> np.ndarray:
@@ -36,7 +50,7 @@ def cells(anchor: np.ndarray, bits: int, row: int) -> np.ndarray:
 
 def repeated_anchors(docs: DataFrame, text: str, anchors_of: Callable[[pa.Array], Iterator[np.ndarray]],
                      bits: int, rows: int) -> Broadcast:
-    """Bit sets, one for each row of the sketch, of the counters that reached two.
+    """The ``CounterSets`` of all texts, sent to the workers.
 
     ``anchors_of`` yields the hash of every anchor occurrence of a text column;
     ``rows`` is 1 or 2.
@@ -49,7 +63,7 @@ def repeated_anchors(docs: DataFrame, text: str, anchors_of: Callable[[pa.Array]
             c = c[np.concatenate([[True, True], c[2:] != c[:-2]])[: len(c)]]  # more than two count as two
             block = c >> BLOCK_BITS
             first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-            inside = (c & ((1 << BLOCK_BITS) - 1)).astype(np.int32)
+            inside = (c & ((1 << BLOCK_BITS) - 1)).astype(np.uint16)
             yield pa.RecordBatch.from_arrays(
                 [pa.array((block[first] + (row << (bits - BLOCK_BITS))).astype(np.int32)),
                  pa.array([x.tobytes() for x in np.split(inside, first[1:])], pa.binary())], names=["block", "cells"])
@@ -71,13 +85,14 @@ def repeated_anchors(docs: DataFrame, text: str, anchors_of: Callable[[pa.Array]
         for batch in batches:
             for block, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 once, twice = seen.setdefault(block, (np.zeros(1 << BLOCK_BITS, bool), np.zeros(1 << BLOCK_BITS, bool)))
-                c = np.frombuffer(packed.as_buffer(), np.int32)
+                c = np.frombuffer(packed.as_buffer(), np.uint16)
                 again = c[1:][c[1:] == c[:-1]]
                 twice[again] = True
                 twice[c[once[c]]] = True
                 once[c] = True
-        for block, (_, twice) in seen.items():
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([np.packbits(twice).tobytes()], pa.binary())], names=["block", "cells"])
+        if seen:
+            bits_set = [np.packbits(twice).tobytes() for _, twice in seen.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.int32()), pa.array(bits_set, pa.binary())], names=["block", "cells"])
 
     schema = "block int, cells binary"
     merged = docs.select(text).mapInArrow(sketch, schema).repartition("block").mapInArrow(merge, schema)
@@ -86,11 +101,12 @@ def repeated_anchors(docs: DataFrame, text: str, anchors_of: Callable[[pa.Array]
     width = 1 << (BLOCK_BITS - 3)
     for block, packed in merged.collect():
         sets[block * width: (block + 1) * width] = np.frombuffer(packed, np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(sets.reshape(rows, size))
+    return docs.sparkSession.sparkContext.broadcast(CounterSets(sets.reshape(rows, size)))
 
 
-def can_repeat(anchor: np.ndarray, sets: np.ndarray) -> np.ndarray:
+def can_repeat(anchor: np.ndarray, counters: CounterSets) -> np.ndarray:
     """Which anchor hashes every row of the sketch counts at least twice."""
+    sets = counters.rows()
     bits = int(sets.shape[1]).bit_length() + 2
     out = np.ones(len(anchor), bool)
     for row in range(len(sets)):

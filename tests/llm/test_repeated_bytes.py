@@ -39,6 +39,14 @@ def test_common_prefixes_are_found():
         assert [bool(marks[i]) for i in inside] == [want[i] for i in inside]
 
 
+def test_order_of_a_large_group():
+    data = np.random.default_rng(1).integers(97, 99, 2**21 + 5).astype(np.uint8)
+    order, raw = suffix_order(data, 20), data.tobytes()
+    sampled = order[:: 1000].tolist()
+    assert all(raw[a:a + 20] <= raw[b:b + 20] for a, b in zip(sampled[:-1], sampled[1:], strict=True))
+    assert np.array_equal(np.sort(order), np.arange(len(data)))
+
+
 def test_same_as_brute_force(spark):
     # texts with shared passages, runs of one letter and odd rows, made up for the test
     rnd = random.Random(3)
