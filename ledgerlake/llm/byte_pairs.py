@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,20 @@ CACHED_PAIRS = 2_000_000
 LONGEST_CACHED = 64
 
 
+class Pieces(dict):
+    """Ids of pieces, encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(piece)
+        if len(piece) <= LONGEST_CACHED:
+            self[piece] = ids
+        return ids
+
+
 class BytePairs:
     """A vocabulary of byte strings by rank, with what a worker has encoded so far."""
 
@@ -38,9 +53,8 @@ class BytePairs:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.edges: dict[int, tuple | None] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.split = None
+        self.pairs: dict[int, bool] = {}
+        self.split = self.pieces = None
 
     def merged(self, token: bytes) -> tuple[list, list] | None:
         """What stands at the left and right edge of a token while its bytes are merged, each with the rank that ends it.
@@ -66,7 +80,12 @@ class BytePairs:
         return self.edges[rank]
 
     def adjacent(self, first: int, second: int) -> bool:
-        """Whether two tokens stay apart: at no time of the merging is the pair across their border next in turn."""
+        """Whether two tokens stay apart: at no time of the merging is the pair across their border next in turn.
+
+        Never for a second token that merging does not lead to.
+        """
+        if self.edge(second) is None:
+            return False
         before, after = self.edge(first)[1], self.edge(second)[0]
         i = j = 0
         while True:
@@ -83,21 +102,22 @@ class BytePairs:
 
     def extend(self, last: list[int], data: bytes, until: int | None = None) -> None:
         """Appends to ``last`` the last token of each longer prefix of ``data``, up to ``until`` bytes."""
-        ranks, pairs = self.ranks, self.pairs
+        rank_of, fits = self.ranks.get, self.pairs.get
         for end in range(len(last) + 1, (len(data) if until is None else until) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = ranks.get(data[start:end])
-                if token is None or self.edge(token) is None:
+            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
+                token = rank_of(data[start:end])
+                if token is None:
                     continue
                 if start:
-                    pair = last[start - 1], token
-                    fits = pairs.get(pair)
-                    if fits is None:
-                        fits = pairs[pair] = self.adjacent(*pair)
-                    if not fits:
-                        continue
-                last.append(token)
-                break
+                    pair = last[start - 1] << 32 | token
+                    apart = fits(pair)
+                    if apart is None:
+                        apart = self.pairs[pair] = self.adjacent(last[start - 1], token)
+                else:
+                    apart = self.edge(token) is not None
+                if apart:
+                    last.append(token)
+                    break
 
     def replace(self, last: list[int], data: bytes, start: int, end: int, new: bytes) -> tuple[list[int], bytes]:
         """Table and bytes after ``data[start:end]`` became ``new``; encodes on from there until the old table holds again."""
@@ -131,24 +151,11 @@ class BytePairs:
         """Ids as unsigned 32-bit little-endian numbers."""
         if self.split is None:
             self.split = regex.compile(self.pattern).findall
-        found, known = self.split(text), self.pieces
-        try:
-            return b"".join(map(known.__getitem__, found))
-        except KeyError:
-            pass
-        if len(known) > CACHED_PIECES:
-            known.clear()
+        if self.pieces is None or len(self.pieces) > CACHED_PIECES:
+            self.pieces = Pieces(self.encode_piece)
         if len(self.pairs) > CACHED_PAIRS:
             self.pairs.clear()
-        out = []
-        for piece in found:
-            ids = known.get(piece)
-            if ids is None:
-                ids = self.encode_piece(piece)
-                if len(piece) <= LONGEST_CACHED:
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 LAST_ID = 2**63 - 1
+BATCH_ROWS = 1024  # rows whose results a worker holds at once
 
 
 def without(df: DataFrame, names: list[str]) -> DataFrame:
@@ -32,7 +33,7 @@ def add_columns(df: DataFrame, fields: list[T.StructField], inputs: list[str],
     needed = list(dict.fromkeys([*kept_names, *inputs]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, BATCH_ROWS) for whole in batches for at in range(0, len(whole), BATCH_ROWS)):
             position = {n: i for i, n in enumerate(batch.schema.names)}
             new = compute(*[batch.column(position[n]) for n in inputs])
             arrays = [batch.column(position[n]) for n in kept_names] + [pa.array(x) if not isinstance(x, pa.Array) else x for x in new]
