@@ -34,28 +34,24 @@ def asof_lookup(left: DataFrame, right: DataFrame, *, key: str, left_on: str, ri
     right_rows = right.select(
         F.col(key).alias("_k"),
         F.col(right_on).alias("_d"),
-        F.lit(0 if direction == "backward" else 1).alias("_side"),
+        F.lit(0).alias("_side"),
         F.struct(*[F.col(c) for c in payload]).alias("_payload"),
         *ties,
     )
     left_rows = left.select(
         F.col(key).alias("_k"),
         F.col(left_on).alias("_d"),
-        F.lit(1 if direction == "backward" else 0).alias("_side"),
+        F.lit(1).alias("_side"),
         F.struct(*[F.col(c) for c in left_cols]).alias("_left"),
     )
     stacked = left_rows.unionByName(right_rows, allowMissingColumns=True)
     tie_cols = [f"_t{i}" for i in range(len(tie_keys))]
-    if direction == "backward":
-        # Same-date right rows sort before the left row; the best tie sorts last.
-        order = [F.col("_d"), F.col("_side")] + [F.col(c).desc_nulls_first() for c in tie_cols]
-        w = Window.partitionBy("_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        found = F.last("_payload", ignorenulls=True).over(w)
-    else:
-        # Same-date right rows sort after the left row; the best tie sorts first.
-        order = [F.col("_d"), F.col("_side")] + [F.col(c).asc_nulls_last() for c in tie_cols]
-        w = Window.partitionBy("_k").orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-        found = F.first("_payload", ignorenulls=True).over(w)
+    # Time runs towards the left rows from the side that is searched, so a running
+    # frame does.  Same-date right rows come before the left row, the best tie last.
+    dated = F.col("_d").asc() if direction == "backward" else F.col("_d").desc()
+    order = [dated, F.col("_side")] + [F.col(c).desc_nulls_first() for c in tie_cols]
+    w = Window.partitionBy("_k").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = F.last("_payload", ignorenulls=True).over(w)
     matched = stacked.withColumn("_found", found).filter(F.col("_left").isNotNull())
     return matched.select(
         *[F.col("_left." + c).alias(c) for c in left_cols],

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.materialize import materialize
 from ledgerlake.functions.dates import half_year_start, month_index, month_start, quarter_start, year_start
 from ledgerlake.functions.text import normalize_text
 from ledgerlake.operators.temporal import people_by_code, team_at
@@ -70,33 +71,34 @@ def build_activations(lifecycle: DataFrame) -> DataFrame:
         "month", "crm_id", "id_estrutura", *COUNT_COLUMNS, *horizon_cols)
 
 
-def flatten_teams(spark: SparkSession, memberships: DataFrame, max_depth: int = 100) -> DataFrame:
-    """Root, depth and path of every team reachable from a root (recursive CTE).
+def flatten_teams(spark: SparkSession, memberships: DataFrame) -> DataFrame:
+    """Root, depth and path of every team reachable from a root, however deep the tree is.
 
     A team's parent is its smallest non-null parent id; teams on a cycle, or
     below one, never connect to a root and are left out.
+
+    Every team starts with a path of itself.  Each round joins a path to the
+    path of the team above it, which doubles the length of all paths, until a
+    round brings no further team to its root.
     """
     ids = memberships.select(F.col("id_estrutura").alias("node"))
     parents = memberships.select(F.col("estrutura_pai").alias("node"))
     nodes = ids.union(parents).filter(F.col("node").isNotNull()).distinct()
     edges = memberships.filter(F.col("id_estrutura").isNotNull()).groupBy(
         F.col("id_estrutura").alias("node")).agg(
-        F.min("estrutura_pai").alias("parent"), F.min("nome_estrutura").alias("nome_estrutura"))
-    graph = nodes.join(edges, "node", "left")
-    tree = spark.sql(
-        """
-        WITH RECURSIVE walk (node, root_id, depth, path) AS (
-            SELECT node, node, 0, CAST(node AS STRING) FROM {graph} WHERE parent IS NULL
-            UNION ALL
-            SELECT g.node, w.root_id, w.depth + 1, concat(w.path, '>', CAST(g.node AS STRING))
-            FROM {graph} g JOIN walk w ON g.parent = w.node
-            WHERE w.depth < {max_depth}
-        )
-        SELECT node, root_id, depth, path FROM walk
-        """,
-        graph=graph, max_depth=max_depth,
-    )
-    return tree.join(graph.select("node", "nome_estrutura"), "node", "left").select(
+        F.min("estrutura_pai").alias("above"), F.min("nome_estrutura").alias("nome_estrutura"))
+    paths = materialize(nodes.join(edges, "node", "left").select(
+        "node", "above", F.col("node").alias("root_id"), F.lit(0).alias("depth"), F.col("node").cast("string").alias("path"), "nome_estrutura"))
+    complete, before = paths.filter("above IS NULL").count(), 0
+    while complete > before:
+        upper = paths.select(F.col("node").alias("above"), F.col("above").alias("_above"), F.col("root_id").alias("_root"),
+                             F.col("depth").alias("_depth"), F.col("path").alias("_path"))
+        longer = paths.filter("above IS NOT NULL").join(upper, "above").select(
+            "node", F.col("_above").alias("above"), F.col("_root").alias("root_id"), (F.col("depth") + F.col("_depth") + 1).alias("depth"),
+            F.concat("_path", F.lit(">"), "path").alias("path"), "nome_estrutura")
+        paths = materialize(paths.filter("above IS NULL").unionByName(longer))
+        complete, before = paths.filter("above IS NULL").count(), complete
+    return paths.filter("above IS NULL").select(
         F.col("node").cast("bigint").alias("id_estrutura"), F.col("root_id").cast("bigint").alias("root_id"),
         F.col("depth").cast("int").alias("depth"), "path", "nome_estrutura",
     )

@@ -93,5 +93,6 @@ def test_grid_rows_pad_cut_skip_and_stop(spark):
         ("h", 9, ["y"]),                            # gap of five rows: ends file h
     ]
     df = spark.createDataFrame(rows, "source_file string, row_no bigint, cells array<string>")
-    got = sorted(tuple(r) for r in grid_rows(df).collect())
+    assert grid_rows(df).count() > grid_rows(df, stop_after_blank=5).count()
+    got = sorted(tuple(r) for r in grid_rows(df, stop_after_blank=5).collect())
     assert got == [("g", 2, ["a", "A", None]), ("g", 4, ["b", "B", "10"])]
