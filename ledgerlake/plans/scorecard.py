@@ -14,10 +14,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import month_start
+from ledgerlake.functions.dates import month_index, month_start
 from ledgerlake.operators.materialize import materialize
 from ledgerlake.operators.rows import latest_per_key
 from ledgerlake.operators.temporal import people_by_code
@@ -40,6 +40,14 @@ STAR_BOUNDS = ((120, 5), (100, 4), (90, 3), (80, 2), (50, 1))
 TREND_THRESHOLD = 5.0
 ANOMALY_ERROR = (-100, 500)
 ANOMALY_WARNING = (-50, 300)
+# Measures that formulas may name.
+METRICS = (
+    "captacao_liquida", "captacao_bruta", "resgates", "nps_assessor", "taxa_resposta_nps", "patrimonio_custodia",
+    "share_of_wallet", "receita_mes", "rentab_acima_cdi", "ativacoes_300k", "habilitacoes", "evasoes",
+)
+# Measures whose monthly value is itself a number of events.
+COUNTED_METRICS = ("ativacoes_300k", "habilitacoes", "evasoes")
+CARD_KEYS = ["crm_id", "indicator_code", "period_start"]
 
 
 def _bands(value: Column, bands, otherwise) -> Column:
@@ -51,7 +59,10 @@ def _bands(value: Column, bands, otherwise) -> Column:
 
 
 def person_month_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """Long table ``(crm_id, month, metric, value)`` of the measures formulas may use."""
+    """Long table ``(crm_id, month, metric, value, events)`` of the measures formulas may use.
+
+    ``events`` is what ``COUNT`` adds up: the events behind a counted measure, else one a value.
+    """
     g = GoalTables(spark, path)
     b = g.bronze
     people = people_by_code(b.advisor_memberships)
@@ -93,57 +104,68 @@ def person_month_metrics(spark: SparkSession, path: str) -> DataFrame:
     churn = lifecycle.filter(F.lower(F.trim("tipo_movimentacao")) == "evasao").groupBy(
         "crm_id", month_start("data_ref").alias("month")).agg(F.count(F.lit(1)).cast("double").alias("value")) \
         .select("crm_id", "month", F.lit("evasoes").alias("metric"), "value")
-    return (flows.unionByName(nps).unionByName(book).unionByName(revenue).unionByName(bench)
-            .unionByName(activity).unionByName(churn))
+    measures = (flows.unionByName(nps).unionByName(book).unionByName(revenue).unionByName(bench)
+                .unionByName(activity).unionByName(churn))
+    return with_events(measures)
+
+
+def with_events(measures: DataFrame) -> DataFrame:
+    one_each = F.when(F.col("value").isNotNull(), 1.0).otherwise(0.0)
+    return measures.withColumn("events", F.when(F.col("metric").isin(*COUNTED_METRICS), F.col("value")).otherwise(one_each))
+
 
+def card_keys(weights: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every (person, indicator, month) with an assignment in force or a target."""
+    return weights.select(*CARD_KEYS).unionByName(targets.select(*CARD_KEYS)).distinct()
 
-def evaluate_indicators(catalog: DataFrame, targets: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Realized value per (person, indicator, month) of the target fact, from each formula."""
+
+def evaluate_indicators(catalog: DataFrame, keys: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Realized value of every (person, indicator, month) in ``keys``, from each formula."""
     parsed = catalog.select(
         "indicator_code", "formula",
         F.upper(F.regexp_extract("formula", FORMULA, 1)).alias("_func"),
         F.lower(F.regexp_extract("formula", FORMULA, 2)).alias("_metric"))
-    known = metrics.select(F.col("metric").alias("_metric")).distinct().withColumn("_known", F.lit(True))
-    parsed = parsed.join(known, "_metric", "left")
-    error = (F.when(F.col("_func") == "", "unsupported formula")
-             .when(F.col("_known").isNull(), "unknown metric"))
+    error = (F.when(F.coalesce("_func", F.lit("")) == "", "unsupported formula")
+             .when(~F.col("_metric").isin(*METRICS), "unknown metric"))
     catalog_checked = parsed.withColumn("error", error)
     values = metrics.join(catalog_checked.filter(F.col("error").isNull()).select("indicator_code", "_metric", "_func"),
                           metrics["metric"] == F.col("_metric"))
     v = F.col("value")
     realized = values.groupBy("crm_id", "indicator_code", F.col("month").alias("period_start"), "_func").agg(
-        F.sum(v).alias("_sum"), F.avg(v).alias("_avg"), F.count(v).alias("_count"),
+        F.sum(v).alias("_sum"), F.avg(v).alias("_avg"), F.sum("events").alias("_count"),
         F.min(v).alias("_min"), F.max(v).alias("_max"))
     func = F.col("_func")
     pick = (F.when(func == "SUM", F.col("_sum")).when(func == "AVG", F.col("_avg"))
-            .when(func == "COUNT", F.col("_count").cast("double")).when(func == "MIN", F.col("_min"))
+            .when(func == "COUNT", F.col("_count")).when(func == "MIN", F.col("_min"))
             .when(func == "MAX", F.col("_max")))
     realized = realized.select("crm_id", "indicator_code", "period_start", pick.alias("realized_value"))
-    rows = targets.select("crm_id", "indicator_code", "period_start").join(
+    rows = keys.select(*CARD_KEYS).join(
         catalog_checked.select("indicator_code", "formula", "error"), "indicator_code", "left").join(
-        realized, ["crm_id", "indicator_code", "period_start"], "left")
+        realized, CARD_KEYS, "left")
     return rows.select("crm_id", "indicator_code", "period_start", "formula", "realized_value",
                        F.col("error").isNotNull().alias("has_error"), "error")
 
 
-def weights_by_month(history: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Weight and type in force for each (person, indicator, month of its quarter)."""
+def weights_by_month(history: DataFrame) -> DataFrame:
+    """Weight and team in force for each (person, indicator, month of its quarter)."""
     months = history.select("*", F.explode(F.sequence(
         F.make_date("ano", (F.col("trimestre") - 1) * 3 + 1, F.lit(1)),
         F.make_date("ano", F.col("trimestre") * 3, F.lit(1)),
         F.expr("INTERVAL 1 MONTH"))).alias("period_start"))
     in_force = months.filter((F.col("valid_from") <= F.last_day("period_start"))
                              & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("period_start"))))
-    latest = latest_per_key(in_force, ["crm_id", "indicator_code", "period_start"],
+    latest = latest_per_key(in_force, CARD_KEYS,
                             [F.col("valid_from").desc(), F.col("weight").desc_nulls_last()])
-    return latest.join(dimension.select("indicator_code", "indicator_type", "is_inverted"), "indicator_code", "left") \
-        .select("crm_id", "indicator_code", "period_start", "weight", "indicator_type", "is_inverted", "id_estrutura")
+    return latest.select(*CARD_KEYS, "weight", "id_estrutura")
 
 
-def score_attainment(realized: DataFrame, targets: DataFrame, weights: DataFrame) -> DataFrame:
-    rows = realized.join(targets.select("crm_id", "indicator_code", "period_start", "valor_meta"),
-                         ["crm_id", "indicator_code", "period_start"]).join(
-        weights, ["crm_id", "indicator_code", "period_start"], "left")
+def score_attainment(realized: DataFrame, targets: DataFrame, weights: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Attainment of every realized row.  A row without a target has no attainment, one without an
+    assignment in force no weight; its team is then the target's."""
+    goal = targets.select(*CARD_KEYS, "valor_meta", F.col("id_estrutura").alias("_target_team"))
+    rows = realized.join(goal, CARD_KEYS, "left").join(weights, CARD_KEYS, "left").join(
+        dimension.select("indicator_code", "indicator_type", "is_inverted"), "indicator_code", "left").withColumn(
+        "id_estrutura", F.coalesce("id_estrutura", "_target_team"))
     ratio = F.col("realized_value") / F.when(F.col("valor_meta") != 0, F.col("valor_meta").cast("double"))
     attainment = F.when(F.coalesce(F.col("is_inverted"), F.lit(False)), (F.lit(2.0) - ratio) * 100).otherwise(ratio * 100)
     is_card = F.coalesce(F.col("indicator_type") == CARD, F.lit(False))
@@ -166,6 +188,10 @@ def pivot_cards(cards: DataFrame, codes: list[str]) -> DataFrame:
 
 
 def total_scores(cards: DataFrame) -> DataFrame:
+    """Weighted score of each person and month whose CARD weights reach 99.
+
+    The percentile compares people with a score; without one it is NULL.
+    """
     card = F.col("indicator_type") == CARD
     agg = cards.groupBy("crm_id", "period_start").agg(
         F.sum(F.when(card, F.col("weight"))).alias("card_weight"),
@@ -178,8 +204,8 @@ def total_scores(cards: DataFrame) -> DataFrame:
         F.stddev_samp("attainment").alias("spread_attainment"),
         F.max("id_estrutura").alias("id_estrutura"),
     )
-    scored = agg.withColumn("score", F.when(F.col("card_weight") >= MIN_CARD_WEIGHT, F.round("_score", 4))).drop("_score")
-    w = Window.partitionBy("period_start").orderBy(F.col("score").asc_nulls_first())
+    scored = agg.filter(F.col("card_weight") >= MIN_CARD_WEIGHT).withColumn("score", F.round("_score", 4)).drop("_score")
+    w = Window.partitionBy("period_start", F.col("score").isNull()).orderBy("score")
     return scored.withColumn("score_class", _bands(F.col("score"), SCORE_CLASSES, BELOW)).withColumn(
         "percentile", F.when(F.col("score").isNotNull(), F.percent_rank().over(w)))
 
@@ -205,13 +231,15 @@ def rank_people(cards: DataFrame, scores: DataFrame) -> DataFrame:
     return overall.unionByName(team).unionByName(indicator)
 
 
+def months_of_person(first: int, last: int = 0) -> WindowSpec:
+    """The person's rows from ``first`` to ``last`` calendar months away; missing months are not skipped over."""
+    return Window.partitionBy("crm_id").orderBy(month_index("period_start")).rangeBetween(first, last)
+
+
 def dashboard_rows(scores: DataFrame, memberships: DataFrame, as_of: dt.date) -> DataFrame:
-    w = Window.partitionBy("crm_id").orderBy("period_start")
-    prev_year = scores.select("crm_id", F.add_months("period_start", 12).alias("period_start"),
-                              F.col("score").alias("score_last_year"))
     joined_start = memberships.groupBy(F.upper(F.trim("crm_id")).alias("_p")).agg(F.min("data_entrada").alias("_since"))
-    out = scores.withColumn("score_last_month", F.lag("score").over(w)).join(
-        prev_year, ["crm_id", "period_start"], "left").join(
+    out = scores.withColumn("score_last_month", F.max("score").over(months_of_person(-1, -1))).withColumn(
+        "score_last_year", F.max("score").over(months_of_person(-12, -12))).join(
         joined_start, F.upper(scores["crm_id"]) == joined_start["_p"], "left")
     stars = F.lit(0)
     for bound, n in reversed(STAR_BOUNDS):
@@ -225,15 +253,17 @@ def dashboard_rows(scores: DataFrame, memberships: DataFrame, as_of: dt.date) ->
 
 
 def trend_rows(scores: DataFrame) -> DataFrame:
-    w = Window.partitionBy("crm_id").orderBy("period_start")
-    last_year = scores.select("crm_id", F.add_months("period_start", 12).alias("period_start"),
-                              F.col("score").alias("_ly"))
-    out = scores.join(last_year, ["crm_id", "period_start"], "left").select(
+    """Means over the last 3 and 12 calendar months, growth against the month and the year before, and rank."""
+    def growth(months: int) -> Column:
+        before = F.max("score").over(months_of_person(-months, -months))
+        return F.when(before > 0, (F.col("score") / before - 1) * 100)
+
+    out = scores.select(
         "crm_id", "period_start", "score",
-        F.avg("score").over(w.rowsBetween(-2, 0)).alias("mean_3m"),
-        F.avg("score").over(w.rowsBetween(-11, 0)).alias("mean_12m"),
-        F.when(F.lag("score").over(w) > 0, (F.col("score") / F.lag("score").over(w) - 1) * 100).alias("growth_mom"),
-        F.when(F.col("_ly") > 0, (F.col("score") / F.col("_ly") - 1) * 100).alias("growth_yoy"),
+        F.avg("score").over(months_of_person(-2)).alias("mean_3m"),
+        F.avg("score").over(months_of_person(-11)).alias("mean_12m"),
+        growth(1).alias("growth_mom"),
+        growth(12).alias("growth_yoy"),
         F.rank().over(Window.partitionBy("crm_id").orderBy(F.col("score").desc_nulls_last())).alias("all_time_rank"),
     )
     trend = (F.when(F.col("growth_mom") > TREND_THRESHOLD, "up").when(F.col("growth_mom") < -TREND_THRESHOLD, "down")
@@ -241,25 +271,23 @@ def trend_rows(scores: DataFrame) -> DataFrame:
     return out.withColumn("trend", trend)
 
 
-def validate_cards(cards: DataFrame, expected_people: DataFrame) -> DataFrame:
-    """Eight checks on scorecard rows, one finding per problem."""
-    null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("date")
+def validate_cards(cards: DataFrame, weights: DataFrame) -> DataFrame:
+    """Eight checks on scorecard rows, one finding per problem.
+
+    ``weights`` holds the assignments in force by month: whoever has one is expected to have a card that month.
+    """
+    null_s = F.lit(None).cast("string")
 
     def finding(df, check, severity, code, date, detail):
         return df.select(F.lit(check).alias("check"), "crm_id", code.alias("indicator_code"),
                          date.alias("period_start"), severity.alias("severity"), detail.cast("string").alias("detail"))
 
-    months = cards.select("period_start").distinct()
-    expected = expected_people.select("crm_id").distinct()
-    present = cards.select("crm_id", "period_start").distinct()
-    month_list = months.agg(F.collect_set("period_start")).scalar()
-    missing = finding(expected.select("crm_id", F.explode(month_list).alias("period_start"))
-                      .join(present, ["crm_id", "period_start"], "left_anti"),
-                      "missing_person", F.lit("ERROR"), null_s, F.col("period_start"), F.lit(None))
+    absent = weights.select("crm_id", "period_start").distinct().join(cards, ["crm_id", "period_start"], "left_anti")
+    missing = finding(absent, "missing_person", F.lit("ERROR"), null_s, F.col("period_start"), F.lit(None))
     card = cards.filter(F.col("indicator_type") == CARD)
     sums = card.groupBy("crm_id", "period_start").agg(F.sum("weight").alias("_w")).filter(F.abs(F.col("_w") - 100) > 0.01)
     weight_sum = finding(sums, "weight_sum", F.lit("ERROR"), null_s, F.col("period_start"), F.col("_w"))
-    null_value = finding(card.filter(F.col("realized_value").isNull()), "null_card_value", F.lit("ERROR"),
+    null_value = finding(card.filter(F.col("realized_value").isNull() & ~F.col("has_error")), "null_card_value", F.lit("WARNING"),
                          F.col("indicator_code"), F.col("period_start"), F.lit(None))
     no_target = finding(card.filter(F.col("target_value").isNull() | (F.col("target_value") == 0)), "missing_target",
                         F.lit("ERROR"), F.col("indicator_code"), F.col("period_start"), F.col("target_value"))
@@ -271,7 +299,7 @@ def validate_cards(cards: DataFrame, expected_people: DataFrame) -> DataFrame:
     formula = finding(cards.filter(F.col("has_error")), "formula_error", F.lit("ERROR"), F.col("indicator_code"),
                       F.col("period_start"), F.lit(None))
     wrong = finding(card.filter(F.abs(F.col("weighted") - F.col("attainment") * F.col("weight") / 100) > 0.01),
-                    "wrong_weighted_value", F.lit("ERROR"), F.col("indicator_code"), F.col("period_start"),
+                    "wrong_weighted_value", F.lit("WARNING"), F.col("indicator_code"), F.col("period_start"),
                     F.col("weighted"))
     dups = finding(cards.groupBy("crm_id", "indicator_code", "period_start").agg(F.count(F.lit(1)).alias("_n"))
                    .filter(F.col("_n") > 1), "duplicate", F.lit("ERROR"), F.col("indicator_code"),
@@ -289,16 +317,24 @@ def rescale_weights(cards: DataFrame) -> DataFrame:
     return out.withColumn("weighted", F.when(card, F.round(F.col("attainment") * F.col("weight") / 100, 4)))
 
 
-def visible_rows(cards: DataFrame, memberships: DataFrame, viewer: str | None) -> DataFrame:
-    """Rows a viewer may see: executives (``viewer=None``) see all, managers (memberships without
-    an advisor code) the rows of their teams, advisors their own rows.  A filter, not access control."""
+def managers(memberships: DataFrame, as_of: dt.date) -> DataFrame:
+    """People who lead a team on ``as_of``: memberships in force without an advisor code."""
+    day = F.lit(as_of)
+    return memberships.filter(
+        F.col("cod_aai").isNull() & (F.col("data_entrada") <= day)
+        & (F.col("data_saida").isNull() | (F.col("data_saida") >= day))
+    ).select(F.upper(F.trim("crm_id")).alias("manager"), "id_estrutura").distinct()
+
+
+def visible_rows(cards: DataFrame, memberships: DataFrame, viewer: str | None, as_of: dt.date) -> DataFrame:
+    """Rows a viewer may see: executives (``viewer=None``) see all, managers the rows of the teams
+    they lead on ``as_of``, and everyone their own rows.  A filter, not access control."""
     if viewer is None:
         return cards
-    me = memberships.filter(F.upper(F.trim("crm_id")) == viewer.strip().upper())
-    manager_teams = me.filter(F.col("cod_aai").isNull()).select("id_estrutura").distinct()
-    team_rows = cards.join(manager_teams, "id_estrutura", "left_semi")
-    own = cards.filter(F.upper("crm_id") == viewer.strip().upper())
-    return own.unionByName(team_rows).distinct()
+    me = F.lit(viewer.strip().upper())
+    led = managers(memberships, as_of).filter(F.col("manager") == me).select("id_estrutura", F.lit(True).alias("_led"))
+    seen = (F.upper(F.trim("crm_id")) == me) | F.col("_led").isNotNull()
+    return cards.join(led, "id_estrutura", "left").filter(seen).select(*cards.columns)
 
 
 class Scorecards:
@@ -313,15 +349,18 @@ class Scorecards:
         """Person-month metrics, stored once: every scorecard view reads them."""
         return materialize(person_month_metrics(self.spark, self.path))
 
+    @cached_property
+    def weights(self) -> DataFrame:
+        return weights_by_month(self.goals.history)
+
     @cached_property
     def realized(self) -> DataFrame:
-        return evaluate_indicators(self.goals.dimension, self.goals.targets, self.metrics)
+        return evaluate_indicators(self.goals.dimension, card_keys(self.weights, self.goals.targets), self.metrics)
 
     @cached_property
     def cards(self) -> DataFrame:
         """Scored rows, stored once: ranks, pivots and checks read them several times."""
-        return materialize(score_attainment(self.realized, self.goals.targets,
-                                            weights_by_month(self.goals.history, self.goals.dimension)))
+        return materialize(score_attainment(self.realized, self.goals.targets, self.weights, self.goals.dimension))
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -371,11 +410,13 @@ def scorecard_trend(spark: SparkSession, path: str) -> DataFrame:
 def scorecard_validation(spark: SparkSession, path: str) -> DataFrame:
     """Eight data-quality checks on the scorecard rows."""
     s = Scorecards(spark, path)
-    expected = s.goals.history.select("crm_id")
-    return validate_cards(s.cards, expected)
+    return validate_cards(s.cards, s.weights)
 
 
-def scorecard_visibility(spark: SparkSession, path: str) -> DataFrame:
-    """Scorecard rows visible to an executive viewer (every row)."""
+def scorecard_visibility(spark: SparkSession, path: str, viewer: str | None = None) -> DataFrame:
+    """Scorecard rows one person may see; unless named, the team manager with the smallest id."""
     s = Scorecards(spark, path)
-    return visible_rows(s.cards, s.goals.bronze.advisor_memberships, None)
+    memberships = s.goals.bronze.advisor_memberships
+    if viewer is None:
+        viewer = managers(memberships, s.as_of).agg(F.min("manager")).first()[0] or ""
+    return visible_rows(s.cards, memberships, viewer, s.as_of)
