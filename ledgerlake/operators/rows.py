@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.materialize import broadcast_if_small
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key under ``order`` (e.g. ``[F.col('data_carga').desc()]``).
@@ -52,8 +54,9 @@ def drop_report_tail(marked: DataFrame, footer: int = 2, file_col: str = "source
     A file with ``footer`` rows or fewer keeps them all.  The tail of each file
     is found with a top-``footer`` window (planned as a partial
     ``WindowGroupLimit``, so a very large file ships only a few rows per task)
-    and reduced to one threshold per file; the per-file statistics are one row
-    per file and adaptive execution broadcasts them back when small.
+    and reduced to one threshold per file.  These statistics, one row per file,
+    are stored and counted first; they are broadcast, so that the rows
+    themselves stay where they are, unless there are over a million files.
     """
     body = marked.filter(~F.col(BANNER_FLAG))
     keys = body.select(file_col, order_col)
@@ -65,7 +68,7 @@ def drop_report_tail(marked: DataFrame, footer: int = 2, file_col: str = "source
         .agg(F.min(order_col).alias("_footer_from"))
     )
     sizes = keys.groupBy(file_col).agg(F.count(F.lit(1)).alias("_rows"))
-    stats = sizes.join(tail_start, file_col, "left")
+    stats = broadcast_if_small(sizes.join(tail_start, file_col, "left"))
     return (
         body.join(stats, file_col, "left")
         .filter((F.col("_rows") <= footer) | (F.col(order_col) < F.col("_footer_from")))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_index, month_start
 from ledgerlake.functions.numbers import round_half_up
-from ledgerlake.operators.materialize import materialize
+from ledgerlake.operators.materialize import store_columns
 from ledgerlake.operators.temporal import asof_lookup, people_by_code, person_names, team_at
 from ledgerlake.sources.bronze import Bronze
 from ledgerlake.sources.feeds import COMPLETED, clean_transfers
@@ -62,9 +62,22 @@ def snapshot_positions(snapshots: DataFrame) -> DataFrame:
         F.upper(F.trim("cod_aai")).alias("advisor"),
         "net_em_m",
         "data_cadastro",
+        "data_carga",
     ).filter(F.col("account").isNotNull())
 
 
+def positions_of(accounts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Snapshots of the accounts in ``accounts.cod_xp``, one row per account, date and advisor.
+
+    Of repeated snapshots the latest load counts, then the largest value, whatever the order of the rows.
+    """
+    wanted = accounts.select(F.col("cod_xp").alias("account")).distinct()
+    return snapshot_positions(snapshots).join(wanted, "account", "left_semi").groupBy("account", "data_ref", "advisor").agg(
+        F.max_by("net_em_m", F.struct("data_carga", "net_em_m")).alias("net_em_m"),
+        F.min("data_cadastro").alias("data_cadastro"),
+    )
+
+
 def completed_transfers(transfers: DataFrame) -> DataFrame:
     clean = clean_transfers(transfers)
     return clean.filter((F.col("status") == COMPLETED) & F.col("data_transferencia").isNotNull())
@@ -80,9 +93,7 @@ def inflow_facts(movements: DataFrame, transfers: DataFrame, snapshots: DataFram
     )
 
     done = completed_transfers(transfers)
-    positions = snapshot_positions(snapshots).join(
-        done.select(F.col("cod_xp").alias("account")).distinct(), "account", "left_semi"
-    )
+    positions = positions_of(done, snapshots)
     # Per account: registration (earliest non-null) and the value of the earliest
     # snapshot, ties to the smallest advisor code.
     first_position = positions.groupBy("account").agg(
@@ -126,9 +137,7 @@ def redemption_facts(movements: DataFrame, transfers: DataFrame, snapshots: Data
     leaving = completed_transfers(transfers).filter(
         F.col("cod_aai_origem").isNotNull() & F.col("cod_aai_destino").isNull()
     )
-    positions = snapshot_positions(snapshots).join(
-        leaving.select(F.col("cod_xp").alias("account")).distinct(), "account", "left_semi"
-    )
+    positions = positions_of(leaving, snapshots)
     valued = asof_lookup(
         leaving.select("cod_xp", "cod_aai_origem", "data_transferencia"),
         positions.select(F.col("account").alias("cod_xp"), "data_ref", "advisor", "net_em_m"),
@@ -275,12 +284,12 @@ def build_advisor_net_flow(inflows: DataFrame, redemptions: DataFrame, membershi
 
 
 def build_client_net_flow(inflows: DataFrame, redemptions: DataFrame, snapshots: DataFrame) -> DataFrame:
-    flows = stacked_flows(inflows, redemptions)
-    per_client = _with_totals(client_month_flows(flows))
-    lifetime = flows.groupBy("cod_xp").agg(
-        F.min("data_ref").alias("first_activity"),
-        F.max(F.when(F.col("is_inflow"), F.col("data_ref"))).alias("last_inflow"),
-        F.max(F.when(~F.col("is_inflow"), F.col("data_ref"))).alias("last_redemption"),
+    client_months = client_month_flows(stacked_flows(inflows, redemptions))
+    per_client = _with_totals(client_months)
+    lifetime = client_months.groupBy("cod_xp").agg(
+        F.min("first_in_month").alias("first_activity"),
+        F.max("last_inflow_in_month").alias("last_inflow"),
+        F.max("last_redemption_in_month").alias("last_redemption"),
     )
     registered = snapshot_positions(snapshots).groupBy(F.col("account").alias("cod_xp")).agg(
         F.min("data_cadastro").alias("registered")
@@ -312,13 +321,13 @@ class NetFlowInputs:
     def inflows(self) -> DataFrame:
         """Silver inflows, stored once: the marts and checks read them in several branches."""
         b = self.bronze
-        return materialize(inflow_facts(self.movements, b.transfer_requests, b.account_snapshots))
+        return store_columns(inflow_facts(self.movements, b.transfer_requests, b.account_snapshots))
 
     @cached_property
     def redemptions(self) -> DataFrame:
         """Silver redemptions, stored once for the same reason."""
         b = self.bronze
-        return materialize(redemption_facts(self.movements, b.transfer_requests, b.account_snapshots))
+        return store_columns(redemption_facts(self.movements, b.transfer_requests, b.account_snapshots))
 
     @property
     def advisor_mart(self) -> DataFrame:

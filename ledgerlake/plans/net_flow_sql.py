@@ -17,8 +17,11 @@ done AS (
 ),
 positions AS (
     SELECT try_cast(trim(cod_xp) AS BIGINT) AS account, data_ref,
-           upper(trim(cod_aai)) AS advisor, net_em_m, data_cadastro
+           upper(trim(cod_aai)) AS advisor, net_em_m,
+           min(data_cadastro) OVER (PARTITION BY account, data_ref, advisor) AS data_cadastro
     FROM account_snapshots WHERE try_cast(trim(cod_xp) AS BIGINT) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY account, data_ref, advisor
+                               ORDER BY data_carga DESC NULLS LAST, net_em_m DESC NULLS LAST) = 1
 ),
 account_first AS (
     SELECT account, min(data_cadastro) AS registered,

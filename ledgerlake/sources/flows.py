@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import month_start, parse_sheet_date
 from ledgerlake.functions.numbers import parse_plain_decimal
 from ledgerlake.functions.text import normalize_text, upper_code_or_null
-from ledgerlake.operators.materialize import materialize
+from ledgerlake.operators.materialize import store_columns
 from ledgerlake.operators.rows import BANNER_FLAG, drop_report_tail, mark_banner, strip_report_rows
 from ledgerlake.sources.bronze import Bronze
 from ledgerlake.sources.workbooks import sheet_columns
@@ -84,7 +84,7 @@ def parsed_sheet_body(raw: DataFrame, stored: bool = True) -> DataFrame:
     """
     parsed = parse_movements(mark_banner(raw, SHEET_CELLS, BANNER))
     if stored:
-        parsed = materialize(parsed)
+        parsed = store_columns(parsed)
     return drop_report_tail(parsed, FOOTER_ROWS)
 
 
@@ -107,8 +107,7 @@ def replace_months_by_latest_file(accepted: DataFrame) -> DataFrame:
 def load_movements(raw: DataFrame, stored: bool = True) -> DataFrame:
     """Typed movements after banner/footer removal, rejection and month replacement.
 
-    With ``stored`` the parsed rows are materialised once in the shared
-    checkpoint folder: footer statistics and month replacement read them
+    With ``stored`` the parsed rows are written once to the shared folder: footer statistics and month replacement read them
     several times (to find each month's latest file, then to keep its rows).
     """
     accepted = parsed_sheet_body(raw, stored).filter(F.col("reason").isNull()).select(*MOVEMENT_COLUMNS)
