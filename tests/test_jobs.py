@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ledgerlake.plans import closing, goals
+from ledgerlake.plans import closing, goal_cycle, goals
 from ledgerlake.plans.wealth import table_profile
 from ledgerlake.sources.bronze import Bronze
 from ledgerlake.streaming.flow_files import process_new_flow_files
@@ -84,8 +84,8 @@ def test_monthly_close_is_idempotent_and_exports(spark, sf_tiny, scratch):
 
 
 def test_goal_cycle_rerun_keeps_status(spark, sf_tiny, scratch):
-    first = sorted(closing.run_goal_cycle(spark, sf_tiny, root=scratch).collect())
-    second = sorted(closing.run_goal_cycle(spark, sf_tiny, root=scratch).collect())
+    first = sorted(goal_cycle.run_goal_cycle(spark, sf_tiny, root=scratch).collect())
+    second = sorted(goal_cycle.run_goal_cycle(spark, sf_tiny, root=scratch).collect())
     assert first == second
 
 
