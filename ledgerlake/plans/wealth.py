@@ -112,6 +112,15 @@ def build_client_wealth_monthly(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def build_wealth_fact(snapshots: DataFrame) -> DataFrame:
+    """One row per snapshot with a date and a numeric account; a share above 100 percent is kept as it is."""
+    declared = F.when(F.col("aplicacao_financeira_declarada") != 0, F.col("aplicacao_financeira_declarada"))
+    rows = snapshots.select("data_ref", F.trim("cod_xp").try_cast("bigint").alias("cod_xp"),
+                            F.col("net_em_m").alias("custody"), declared.alias("declared"))
+    return rows.filter(F.col("data_ref").isNotNull() & F.col("cod_xp").isNotNull()).withColumn(
+        "share_pct", F.when(F.col("declared").isNotNull(), round_half_up(F.col("custody") * 100 / F.col("declared"), 2, 18)))
+
+
 def whole_years(start, end):
     """Completed years from ``start`` to ``end``."""
     before_birthday = (F.month(end) < F.month(start)) | (
@@ -299,6 +308,11 @@ def client_dimension(spark: SparkSession, path: str) -> DataFrame:
     return build_client_dimension(Bronze(spark, path).account_snapshots)
 
 
+def wealth_fact(spark: SparkSession, path: str) -> DataFrame:
+    """Custody, declared wealth and uncapped wallet share of every snapshot."""
+    return build_wealth_fact(Bronze(spark, path).account_snapshots)
+
+
 def client_wealth_monthly(spark: SparkSession, path: str) -> DataFrame:
     """Month-end custody, declared wealth, potential, growth and bands per account."""
     return build_client_wealth_monthly(Bronze(spark, path).account_snapshots)

@@ -217,3 +217,14 @@ def _profile_sql() -> str:
 
 
 TABLE_PROFILE_SQL = _profile_sql()
+
+WEALTH_FACT_SQL = f"""
+WITH rows AS (
+    SELECT data_ref, try_cast(trim(cod_xp) AS BIGINT) AS cod_xp, net_em_m AS custody,
+           nullif(aplicacao_financeira_declarada, 0) AS declared
+    FROM account_snapshots
+)
+SELECT data_ref, cod_xp, custody, declared,
+    CAST(CASE WHEN declared IS NOT NULL THEN {half_up_ratio("custody * 100", "declared", 2)} END AS DECIMAL(18,2)) AS share_pct
+FROM rows WHERE data_ref IS NOT NULL AND cod_xp IS NOT NULL
+"""
