@@ -96,3 +96,20 @@ def test_grid_rows_pad_cut_skip_and_stop(spark):
     assert grid_rows(df).count() > grid_rows(df, stop_after_blank=5).count()
     got = sorted(tuple(r) for r in grid_rows(df, stop_after_blank=5).collect())
     assert got == [("g", 2, ["a", "A", None]), ("g", 4, ["b", "B", "10"])]
+
+
+def test_date_styled_numbers_are_dates_and_nested_folders_stay_out(spark, scratch):
+    # Made-up cells for the test: styles 0 to 3 are plain, built-in date, custom date and time, and coloured number.
+    styles = (f'<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/>'
+              '<numFmt numFmtId="165" formatCode="[Red]0.00 &quot;day&quot;"/></numFmts><cellXfs><xf numFmtId="0"/>'
+              '<xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>')
+    cells = "".join(f'<c r="{c}1" s="{s}"><v>{v}</v></c>' for c, s, v in
+                    (("A", 0, "45296"), ("B", 1, "45296"), ("C", 2, "45296.5"), ("D", 3, "45296"), ("E", 1, "1e99")))
+    book = os.path.join(scratch, "captacao_2024-02-03.xlsx")
+    write_book(book, f'<row r="1">{cells}</row>')
+    with zipfile.ZipFile(book, "a") as more:
+        more.writestr("xl/styles.xml", styles)
+    os.makedirs(os.path.join(scratch, "processed"))
+    write_book(os.path.join(scratch, "processed", "captacao_2024-01-03.xlsx"), f'<row r="1">{cells}</row>')
+    assert [(r.source_file, r.cells) for r in read_workbooks(spark, scratch).collect()] == [
+        ("captacao_2024-02-03.xlsx", ["45296", "2024-01-05", "2024-01-05 12:00:00", "45296", "1e99"])]
