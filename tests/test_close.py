@@ -3,11 +3,11 @@
 import datetime as dt
 
 import pytest
+from test_plans import plan_text
 
 from ledgerlake.plans import closing, net_flow
 from ledgerlake.sources.bronze import SCHEMAS, Bronze
 from ledgerlake.sources.flows import load_movements
-from tests.test_plans import plan_text
 
 
 def delivery(day, *amounts, month="2025-03"):
