@@ -25,6 +25,16 @@ def parse_plain_decimal(col: Column | str, precision: int = 18, scale: int = 2)
     return F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
 
 
+def parse_amount(col: Column | str, precision: int = 18, scale: int = 2) -> Column:
+    """Amount text as ``decimal(p, s)``, with or without thousands dots.
+
+    Where there is a comma it is the decimal point and dots are dropped; else a
+    dot is the decimal point.  Blank and unreadable cells are NULL.
+    """
+    text = _col(col)
+    return parse_plain_decimal(F.when(text.contains(","), F.replace(text, F.lit("."), F.lit(""))).otherwise(text), precision, scale)
+
+
 def parse_sheet_number(col: Column | str) -> Column:
     """Sheet number as a double: comma read as point; blank or unreadable is NULL."""
     text = F.regexp_replace(F.trim(_col(col)), ",", ".")

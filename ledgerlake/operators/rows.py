@@ -22,6 +22,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def delivery_date(file_col: str = "source_file") -> Column:
+    """Date of a delivery, read from its file name; NULL if the name has none."""
+    return F.regexp_extract(file_col, r"\d{4}-\d{2}-\d{2}", 0).try_cast("date")
+
+
 def contains_any(cells: Sequence[str], needle: str) -> Column:
     """True when any of the text cells contains ``needle`` (case-insensitive).
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.rows import latest_per_key
+from ledgerlake.sources.bronze import Bronze
+
 REPEATS = 3
 REPEAT_DAYS = 90
 
@@ -26,3 +29,15 @@ def summarize_runs(audit: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("details")).alias("repeated_errors"))
     return runs.join(repeated, ["day", "job"], "left").withColumn(
         "repeated_errors", F.coalesce("repeated_errors", F.array().cast("array<string>")))
+
+
+def logged_runs(log: DataFrame) -> DataFrame:
+    """One audit row per run of a log that notes a run's start and, later, its end; a run without an end has no duration."""
+    last = latest_per_key(log, ["run_id"], [F.col("logged_at").desc(), F.col("end_time").desc_nulls_last(), F.col("status"), F.col("error_message")])
+    seconds = F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time")).cast("double")
+    return last.select("run_id", "job", F.col("start_time").alias("run_at"), seconds.alias("seconds"), "status", F.col("error_message").alias("details"))
+
+
+def run_monitoring(spark: SparkSession, path: str) -> DataFrame:
+    """Daily health of every job in the landed run log."""
+    return summarize_runs(logged_runs(Bronze(spark, path).job_runs))

@@ -18,6 +18,7 @@ from ledgerlake.functions.numbers import round_half_up
 from ledgerlake.functions.text import blank_to_null
 from ledgerlake.operators.rows import latest_per_key
 from ledgerlake.sources.bronze import SCHEMAS, Bronze
+from ledgerlake.sources.client_sheets import load_positions, registry_rows
 
 CLASS_COLUMNS = (
     "net_renda_fixa", "net_renda_variavel", "net_fundos", "net_previdencia", "net_fundos_imobiliarios",
@@ -112,13 +113,19 @@ def build_client_wealth_monthly(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def build_wealth_fact(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot with a date and a numeric account; a share above 100 percent is kept as it is."""
-    declared = F.when(F.col("aplicacao_financeira_declarada") != 0, F.col("aplicacao_financeira_declarada"))
-    rows = snapshots.select("data_ref", F.trim("cod_xp").try_cast("bigint").alias("cod_xp"),
-                            F.col("net_em_m").alias("custody"), declared.alias("declared"))
-    return rows.filter(F.col("data_ref").isNotNull() & F.col("cod_xp").isNotNull()).withColumn(
-        "share_pct", F.when(F.col("declared").isNotNull(), round_half_up(F.col("custody") * 100 / F.col("declared"), 2, 18)))
+def build_wealth_fact(snapshots: DataFrame, registry: DataFrame, positions: DataFrame) -> DataFrame:
+    """One row per snapshot with a date and a numeric account.
+
+    Declared wealth is that of the account's latest registry row (0 is NULL); custody as a
+    percentage of it is not capped.  External assets are those of the latest delivery of positions.
+    """
+    declared = latest_per_key(registry, ["cod_xp"], [F.col("source_file").desc(), F.col("row_no").desc()]).select(
+        "cod_xp", F.when(F.col("patrimonio") != 0, F.col("patrimonio")).alias("declared"))
+    external = latest_at(positions, "data_carga").groupBy("cod_xp").agg(F.sum("valor_bruto").cast("decimal(28,2)").alias("external_assets"))
+    rows = snapshots.select("data_ref", F.trim("cod_xp").try_cast("bigint").alias("cod_xp"), F.col("net_em_m").alias("custody"))
+    share = F.when(F.col("declared").isNotNull(), round_half_up(F.col("custody") * 100 / F.col("declared"), 2, 18))
+    return rows.filter(F.col("data_ref").isNotNull() & F.col("cod_xp").isNotNull()).join(declared, "cod_xp", "left").join(
+        external, "cod_xp", "left").select("data_ref", "cod_xp", "custody", "declared", share.alias("share_pct"), "external_assets")
 
 
 def whole_years(start, end):
@@ -309,8 +316,9 @@ def client_dimension(spark: SparkSession, path: str) -> DataFrame:
 
 
 def wealth_fact(spark: SparkSession, path: str) -> DataFrame:
-    """Custody, declared wealth and uncapped wallet share of every snapshot."""
-    return build_wealth_fact(Bronze(spark, path).account_snapshots)
+    """Custody, declared wealth, uncapped wallet share and external assets of every snapshot."""
+    bronze = Bronze(spark, path)
+    return build_wealth_fact(bronze.account_snapshots, registry_rows(bronze.client_sheet_rows), load_positions(bronze.client_sheet_rows))
 
 
 def client_wealth_monthly(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from ledgerlake.plans.sql_common import half_up_ratio
 
+from ledgerlake.sources.client_sheets_sql import POSITIONS_CTES, REGISTRY_CTES
 from ledgerlake.plans.wealth import DIMENSION_TIE, MONTH_END_TIE, PROFILE_TIE
 
 
@@ -219,12 +220,19 @@ def _profile_sql() -> str:
 TABLE_PROFILE_SQL = _profile_sql()
 
 WEALTH_FACT_SQL = f"""
-WITH rows AS (
-    SELECT data_ref, try_cast(trim(cod_xp) AS BIGINT) AS cod_xp, net_em_m AS custody,
-           nullif(aplicacao_financeira_declarada, 0) AS declared
-    FROM account_snapshots
-)
+WITH {POSITIONS_CTES},
+{REGISTRY_CTES},
+declared AS (
+    SELECT cod_xp, nullif(patrimonio, 0) AS declared FROM registry
+    QUALIFY row_number() OVER (PARTITION BY cod_xp ORDER BY source_file DESC, row_no DESC) = 1
+),
+external AS (
+    SELECT cod_xp, sum(valor_bruto) AS external_assets FROM positions
+    WHERE data_carga = (SELECT max(data_carga) FROM positions) GROUP BY 1
+),
+rows AS (SELECT data_ref, try_cast(trim(cod_xp) AS BIGINT) AS cod_xp, net_em_m AS custody FROM account_snapshots)
 SELECT data_ref, cod_xp, custody, declared,
-    CAST(CASE WHEN declared IS NOT NULL THEN {half_up_ratio("custody * 100", "declared", 2)} END AS DECIMAL(18,2)) AS share_pct
-FROM rows WHERE data_ref IS NOT NULL AND cod_xp IS NOT NULL
+    CAST(CASE WHEN declared IS NOT NULL THEN {half_up_ratio("custody * 100", "declared", 2)} END AS DECIMAL(18,2)) AS share_pct, external_assets
+FROM rows LEFT JOIN declared USING (cod_xp) LEFT JOIN external USING (cod_xp)
+WHERE data_ref IS NOT NULL AND cod_xp IS NOT NULL
 """

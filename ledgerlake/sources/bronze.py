@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 
 DEC16_4 = "decimal(16,4)"
 
+
+def _sheet(*cells: str) -> list[tuple[str, str]]:
+    """Columns of landed sheet rows: file, position in it and text cells."""
+    return [("source_file", "string"), ("row_no", "bigint"), *((c, "string") for c in cells)]
+
+
 SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "flow_sheet_rows": [
         ("source_file", "string"), ("row_no", "bigint"), ("data", "string"),
@@ -82,6 +88,25 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("target_year", "int"), ("target_quarter", "int"), ("load_timestamp", "timestamp_ntz"),
         ("row_number", "int"),
     ],
+    "effort_sheet_rows": _sheet(
+        "ano_mes", "cod_matriz", "matriz", "cod_assessor", "iea_final", "captacao_liquida",
+        "captacao_de_novos_clientes_por_aai", "captacao_da_base", "esforco_prospeccao", "atingimento_lead_starts",
+        "atingimento_habilitacoes", "atingimento_conversao", "atingimento_carteiras_simuladas_novos",
+        "esforco_relacionamento", "atingimento_contas_aportarem", "atingimento_ordens_enviadas",
+        "atingimento_contas_acessadas_hub"),
+    "holdings_sheet_rows": _sheet(
+        "data", "cliente", "assessor", "produto", "sub_produto", "produto_em_garantia", "cnpj_fundo", "ativo",
+        "emissor", "data_de_vencimento", "quantidade", "net"),
+    "client_sheet_rows": _sheet(
+        "ano_mes", "data_permissao", "cod_conta", "tipo_pessoa", "cod_assessor", "status_termo",
+        "instituicao_bancaria", "sow", "auc", "auc_atual", "grupo_clientes", "sugestao_estrategia", "segmento",
+        "cod_matriz", "produtos", "sub_produtos", "ativo", "valor_bruto", "valor_liquido", "cod_xp", "nome_cliente",
+        "cpf_cnpj", "patrimonio", "suitability", "tipo_investidor", "cod_aai"),
+    "job_runs": [
+        ("run_id", "bigint"), ("job", "string"), ("start_time", "timestamp_ntz"), ("end_time", "timestamp_ntz"),
+        ("status", "string"), ("rows_read", "bigint"), ("rows_written", "bigint"), ("rows_rejected", "bigint"),
+        ("error_message", "string"), ("logged_at", "timestamp_ntz"),
+    ],
 }
 
 
@@ -156,3 +181,19 @@ class Bronze:
     @cached_property
     def goal_targets(self) -> DataFrame:
         return self.table("goal_targets")
+
+    @cached_property
+    def effort_sheet_rows(self) -> DataFrame:
+        return self.table("effort_sheet_rows")
+
+    @cached_property
+    def holdings_sheet_rows(self) -> DataFrame:
+        return self.table("holdings_sheet_rows")
+
+    @cached_property
+    def client_sheet_rows(self) -> DataFrame:
+        return self.table("client_sheet_rows")
+
+    @cached_property
+    def job_runs(self) -> DataFrame:
+        return self.table("job_runs")
