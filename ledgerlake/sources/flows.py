@@ -88,17 +88,18 @@ def parsed_sheet_body(raw: DataFrame, stored: bool = True) -> DataFrame:
     return drop_report_tail(parsed, FOOTER_ROWS)
 
 
-def replace_months_by_latest_file(accepted: DataFrame, date_col: str = "data_ref") -> DataFrame:
+def replace_months_by_latest_file(accepted: DataFrame, date_col: str = "data_ref", within: tuple[str, ...] = ()) -> DataFrame:
     """Apply files in name order, each replacing earlier rows of the months it covers.
 
     Equivalent to keeping, for every month, only the rows of the greatest file
     name that has accepted rows in that month.  The month table has one row per
-    calendar month, a bound set by the calendar, so it is broadcast.
+    calendar month, a bound set by the calendar, so it is broadcast.  With
+    ``within`` each month of each value of these columns is replaced by itself.
     """
     with_month = accepted.withColumn("_month", month_start(date_col))
-    latest = with_month.groupBy("_month").agg(F.max("source_file").alias("_latest_file"))
+    latest = with_month.groupBy("_month", *within).agg(F.max("source_file").alias("_latest_file"))
     return (
-        with_month.join(F.broadcast(latest), "_month")
+        with_month.join(F.broadcast(latest), ["_month", *within])
         .filter(F.col("source_file") == F.col("_latest_file"))
         .drop("_month", "_latest_file")
     )
