@@ -19,6 +19,7 @@ from ledgerlake.llm.decontamination import find_benchmark_passages
 from ledgerlake.llm.quality import fit_quality, held_out, score_quality
 from ledgerlake.llm.repeated_words import remove_repeated_passages
 from ledgerlake.llm.simhash import near_duplicates
+from ledgerlake.operators.materialize import store_columns
 from ledgerlake.session import shared_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -36,10 +37,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    classes = near_duplicates(docs.select("doc_id", "text"))
-    dropped = classes.where("component_id <> doc_id").select("doc_id")
-    return as_documents(docs.join(dropped, "doc_id", "left_anti"))
+    """The document with the smallest id of each group of near-duplicates.
+
+    Ids can be missing or repeated, so rows are told apart by a number of their
+    own, which is stored with them: a second reading could number them anew.
+    """
+    numbered = store_columns(docs.withColumn("_row", F.monotonically_increasing_id()))
+    classes = near_duplicates(numbered.select("doc_id", "text", "_row"), id_column="_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "_row"))
+    kept = classes.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return as_documents(numbered.join(kept, "_row", "left_semi"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -21,3 +21,14 @@ def test_odd_rows(spark, sf_small):
     for name, stage in STAGES:
         assert stage(spark, docs, sf_small).count() <= len(rows), name
         assert stage(spark, docs.limit(0), sf_small).count() == 0, name
+
+
+def test_a_repeated_row_stays_once_with_its_text(spark, sf_small):
+    """Made-up texts: one landed twice, one landed twice without an id, and two different ones under one id."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (None, text("c")), (5, text("d")), (5, text("e")), (7, text("f")), (6, text("f"))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    stages = dict(STAGES)
+    left = stages["repeated_passages"](spark, stages["near_duplicates"](spark, docs, sf_small), sf_small)
+    want = [(1, text("a")), (None, text("b")), (None, text("c")), (5, text("d")), (5, text("e")), (6, text("f"))]
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted(want, key=str)
