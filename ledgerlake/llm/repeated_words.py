@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.llm.columns import LAST_ID, add_columns, row_chunks, text_bytes, without
+from ledgerlake.llm.columns import add_columns, row_chunks, text_bytes, without
 from ledgerlake.llm.rolling import WindowHash, anchors, changes
 from ledgerlake.llm.sketches import CounterSets, can_repeat, counter_bits, repeated_anchors
+from ledgerlake.operators.materialize import store_columns
 
 ANCHOR_WORDS = 8
 MEAN_WORD_BYTES = 6
@@ -103,15 +104,15 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
     second occurrence of its windows.  Input columns named like the two counts
     are replaced.
     """
-    docs = without(docs, ["n_words", "n_removed", "_key", "_single"])
+    docs = without(docs, ["n_words", "n_removed", "_key", "_check", "_single"])
     windows = WordWindows(window)
     spacing = MEAN_WORD_BYTES * (window - min(ANCHOR_WORDS, window) + 2) / 2
     sets = repeated_anchors(docs, text, windows.sketched, counter_bits(docs, text, spacing), rows=2)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
-            data, offsets = text_bytes(batch.column(1))
+            keys, checks = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            data, offsets = text_bytes(batch.column(2))
             for a, b in row_chunks(offsets):
                 words = Words(data, offsets[a: b + 1])
                 starts, hashed = windows.candidates(words, sets.value)
@@ -120,14 +121,16 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
                 row = np.searchsorted(words.first, starts, side="right") - 1
                 found = [h.spans(h.sums(hashed), starts, starts + window).view(np.int64) for h in (windows.sequence, windows.second)]
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, found), pa.array(keys[a + row]), pa.array((starts - words.first[row]).astype(np.int32))],
-                    names=["h1", "h2", "_key", "place"])
-
-    keyed = docs.withColumn("_key", F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID)))
-    single = (
-        keyed.select("_key", text).mapInArrow(listed, "h1 long, h2 long, _key long, place int")
-        .groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min("_key").alias("_key"), F.min("place").alias("place"))
-        .where("n = 1").groupBy("_key").agg(F.collect_list("place").alias("_single"))
+                    [*map(pa.array, found), pa.array(keys[a + row]), pa.array(checks[a + row]), pa.array((starts - words.first[row]).astype(np.int32))],
+                    names=["h1", "h2", "_key", "_check", "place"])
+
+    # Ids can be missing or reused, so places belong to the text: a window that occurs once lies in a text that occurs once.
+    # The id only spreads the copies of a frequent text.
+    keyed = docs.withColumn("_key", F.xxhash64(id_column, F.lit(1), text)).withColumn("_check", F.xxhash64(text, id_column))
+    single = store_columns(
+        keyed.select("_key", "_check", text).mapInArrow(listed, "h1 long, h2 long, _key long, _check long, place int")
+        .groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in ("_key", "_check", "place")])
+        .where("n = 1").groupBy("_key", "_check").agg(F.collect_list("place").alias("_single"))
     )
 
     def removed(column: pa.Array, once: pa.Array) -> list:
@@ -156,8 +159,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
             return [pa.array([], pa.string()), pa.array([], pa.int64()), pa.array([], pa.int64())]
         return [pa.array(texts, pa.string()), np.concatenate(n_words), np.concatenate(n_removed)]
 
-    return add_columns(keyed.join(single, "_key", "left"), [T.StructField(text, T.StringType()), *FIELDS],
-                       [text, "_single"], removed, drop=("_key", "_single"))
+    return add_columns(keyed.join(single, ["_key", "_check"], "left"), [T.StructField(text, T.StringType()), *FIELDS],
+                       [text, "_single"], removed, drop=("_key", "_check", "_single"))
 
 
 def words_joined(words: Words, stays: np.ndarray) -> list[str]:

@@ -46,3 +46,14 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g"), (1, "a b c d e f g"), (2, "a b c")], "doc_id long, text string")
     assert sorted(r.n_removed for r in remove_repeated_passages(docs, window=4).collect()) == [0, 7, 7]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_texts_without_an_id_or_under_a_reused_one(spark):
+    """Made-up texts of different length that share a passage, so that windows across its edges occur once."""
+    rnd = random.Random(8)
+    text = lambda n: " ".join(rnd.choice("abcdefghijklmnop") + str(rnd.randint(0, 99)) for _ in range(n))
+    shared = text(30)
+    for key in (None, 4):
+        rows = [(key, f"{text(300)} {shared} {text(200)}"), (key, f"{shared} {text(3)}"), (key, f"{text(2)} {shared}"), (9, text(50))]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        assert sorted(map(tuple, remove_repeated_passages(docs, window=12).collect()), key=str) == brute(rows, 12)
