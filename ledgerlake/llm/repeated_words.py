@@ -98,9 +98,9 @@ class WordWindows:
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text", window: int = 35) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, plus ``n_words`` and ``n_removed``.
 
-    The words that stay are joined by one space.  Null and empty texts, and
-    texts of white space only, give an empty text and zero words; a text
-    shorter than a window keeps all its words.  A repeated row counts as a
+    A passage is cut from its first word to its last; all around it, white space
+    included, stays as it was.  Null texts become empty; texts without words
+    count zero words; a text shorter than a window keeps all its words.  A repeated row counts as a
     second occurrence of its windows.  Input columns named like the two counts
     are replaced.
     """
@@ -154,7 +154,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
             stays = np.cumsum(cover)[:n] == 0
             n_words.append(np.diff(words.first))
             n_removed.append(np.diff(np.concatenate([[0], np.cumsum(~stays)])[words.first]))
-            texts += words_joined(words, stays)
+            texts += rest_of_texts(words, stays)
         if not texts:
             return [pa.array([], pa.string()), pa.array([], pa.int64()), pa.array([], pa.int64())]
         return [pa.array(texts, pa.string()), np.concatenate(n_words), np.concatenate(n_removed)]
@@ -163,24 +163,24 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: s
                        [text, "_single"], removed, drop=("_key", "_check", "_single"))
 
 
-def words_joined(words: Words, stays: np.ndarray) -> list[str]:
-    """The text of each row with the words that stay, joined by one space."""
-    n = len(words.data)
-    step = np.zeros(n + 1, np.int32)
-    step[words.starts[stays]] += 1
-    step[words.ends[stays]] -= 1
-    keep = np.cumsum(step)[:n] > 0
-    row = np.searchsorted(words.first, np.flatnonzero(stays), side="right") - 1
-    gap = words.ends[stays][:-1][row[1:] == row[:-1]]  # the byte behind each word that another one of its row follows
-    data = words.data.copy()
-    data[gap] = 32
-    keep[gap] = True
-    kept = data[keep].tobytes()
+def rest_of_texts(words: Words, stays: np.ndarray) -> list[str]:
+    """The text of each row without the words that go and the white space between two of them."""
+    gone = np.flatnonzero(~stays)
+    begin, end = words.starts[gone], words.ends[gone]
+    row = np.searchsorted(words.first, gone, side="right") - 1
+    joint = np.flatnonzero((gone[1:] == gone[:-1] + 1) & (row[1:] == row[:-1]))
+    end[joint] = begin[joint + 1]
+    step = np.zeros(len(words.data) + 1, np.int32)
+    step[begin] += 1
+    step[end] -= 1
+    keep = np.cumsum(step)[:-1] == 0
+    kept = words.data[keep].tobytes()
     bounds = np.concatenate([[0], np.cumsum(keep)])[words.rows]
     return [kept[x:y].decode() for x, y in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Digest of the words that stay of every document once passages of 35 repeated words are removed."""
+    """Digest of the words that stay of every document, joined by one space, once passages of 35 repeated words are removed."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    joined = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2(joined, 256).alias("kept_sha256"))

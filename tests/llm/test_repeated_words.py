@@ -1,24 +1,31 @@
 """Repeated passage removal against a brute-force version on made-up texts."""
 
+import hashlib
 import random
 import re
 from collections import Counter
 
-from ledgerlake.llm.repeated_words import remove_repeated_passages
+from ledgerlake.llm.repeated_words import remove_repeated_passages, repeated_passage_removal
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def brute(rows, window):
-    words = [WORD.findall(t or "") for _, t in rows]
+    words = [list(WORD.finditer(t or "")) for _, t in rows]
+    spans, words = words, [[m[0] for m in found] for found in words]
     seen = Counter(tuple(w[i:i + window]) for w in words for i in range(len(w) - window + 1))
     out = []
-    for (key, _), w in zip(rows, words, strict=True):
+    for (key, text), w, span in zip(rows, words, spans, strict=True):
         gone = set()
         for i in range(len(w) - window + 1):
             if seen[tuple(w[i:i + window])] > 1:
                 gone.update(range(i, i + window))
-        out.append((key, " ".join(x for i, x in enumerate(w) if i not in gone), len(w), len(gone)))
+        rest, at = "", 0
+        for i in sorted(gone):
+            if i - 1 not in gone:
+                rest += text[at: span[i].start()]
+            at = span[i].end()
+        out.append((key, rest + (text or "")[at:], len(w), len(gone)))
     return sorted(out, key=str)
 
 
@@ -57,3 +64,16 @@ def test_texts_without_an_id_or_under_a_reused_one(spark):
         rows = [(key, f"{text(300)} {shared} {text(200)}"), (key, f"{shared} {text(3)}"), (key, f"{text(2)} {shared}"), (9, text(50))]
         docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
         assert sorted(map(tuple, remove_repeated_passages(docs, window=12).collect()), key=str) == brute(rows, 12)
+
+
+def test_layout_of_the_text_stays(spark, scratch):
+    """Made-up texts with paragraphs and indentation; the digest is of the words alone."""
+    shared = " ".join(f"s{i}" for i in range(40))
+    clean = "  def f():\n\n\treturn  1\r\n" + "\n".join(f"w{i}" for i in range(50)) + "\n"
+    rows = [(1, clean), (2, f"One  two\n\n{shared}\n\nthree\n"), (3, shared), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()} == {1: clean, 2: "One  two\n\n\n\nthree\n", 3: "", 4: ""}
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    words = {1: " ".join(clean.split()), 2: "One two three", 3: "", 4: ""}
+    got = {r.doc_id: r.kept_sha256 for r in repeated_passage_removal(spark, scratch).collect()}
+    assert got == {k: hashlib.sha256(w.encode()).hexdigest() for k, w in words.items()}
