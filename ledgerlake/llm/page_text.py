@@ -3,14 +3,17 @@
 The pages of a host are merged into one style tree: elements with the same
 names and classes on the way from the root are one node.  A node whose content
 is much the same on all pages carries no information; importance is the
-entropy of its contents over the pages, between 0 (always equal) and 1 (always
-different).  Nodes and branches of low importance are taken out of each page,
+entropy of its contents over the pages that hold it, between 0 (always equal)
+and 1 (at least as varied as a few pages that all differ), whatever the size of
+the host.  Nodes and branches of low importance are taken out of each page,
 as are elements whose name or class says that they are not content.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -105,25 +108,35 @@ def host(url: str) -> F.Column:
 
 
 def low_nodes(pages: DataFrame, html: str, least: float, pages_needed: int) -> DataFrame:
-    """For each ``_host`` the style tree nodes (``_low``) whose importance, or whose branch's, is below ``least``."""
+    """For each ``_host`` the style tree nodes (``_low``) whose importance, or whose branch's, is below ``least``.
+
+    All blocks of a node on one page are one content, so cells and list entries
+    count by what they say together.  Entropy is measured against that of
+    ``pages_needed`` different pages: a larger host does not lower it.
+    """
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 name, page = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
-                if found := list(blocks(page or "")):
-                    branch, node, texts = zip(*found, strict=True)
+                found: dict[tuple[int, int], list[str]] = defaultdict(list)
+                for branch, node, text in blocks(page or ""):
+                    found[branch, node].append(text)
+                if found:
+                    branch, node = zip(*found, strict=True)
+                    texts = ["\n".join(t) for t in found.values()]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([name] * len(found)), pa.array(branch, pa.int64()), pa.array(node, pa.int64()),
                          pa.array([xxhash.xxh64_intdigest(t) >> 1 for t in texts], pa.int64()), pa.array(map(len, texts), pa.int64())],
                         names=["_host", "branch", "node", "content", "size"])
 
     n = F.col("n")
+    entropy = F.log(n) - F.col("same") / n
     nodes = (
         pages.select("_host", html).mapInArrow(contents, "_host string, branch long, node long, content long, size long")
         .groupBy("_host", "branch", "node", "content").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
         .groupBy("_host", "branch", "node").agg(F.sum("n").alias("n"), F.sum(n * F.log(n)).alias("same"), F.sum("size").alias("size"))
-        .withColumn("importance", F.when(n < pages_needed, 1.0).otherwise(1 - F.col("same") / (n * F.log(n))))
+        .withColumn("importance", F.when(n < pages_needed, 1.0).otherwise(F.least(F.lit(1.0), entropy / math.log(max(pages_needed, 2)))))
     )
     branches = nodes.groupBy("_host", "branch").agg((F.sum(F.col("importance") * F.col("size")) / F.sum("size")).alias("whole"))
     low = nodes.join(branches, ["_host", "branch"]).where((F.col("importance") < least) | (F.col("whole") < least))
@@ -133,7 +146,7 @@ def low_nodes(pages: DataFrame, html: str, least: float, pages_needed: int) -> D
 def main_text(pages: DataFrame, url: str = "url", html: str = "html", least: float = 0.3, pages_needed: int = 8) -> DataFrame:
     """``pages`` without ``html``, plus ``text``: the blocks of content in page order, joined by line ends.
 
-    A node is judged once it occurs ``pages_needed`` times on its host; pages
+    A node is judged once ``pages_needed`` pages of its host hold it; pages
     without a host are one site.  A page that would lose all its content to the
     style tree keeps it.  Null and empty pages have an empty text; an input
     column ``text`` is replaced.

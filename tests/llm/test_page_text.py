@@ -25,3 +25,18 @@ def test_copies_of_one_page_keep_their_text(spark):
     pages = spark.createDataFrame([(i, "http://a.example", "<p>only this") for i in range(50)], "page_id long, url string, html string")
     assert {r.text for r in main_text(pages).collect()} == {"only this"}
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_tables_and_short_lists_stay_on_small_and_large_hosts(spark):
+    """Made-up pages: cells and list entries take few values, the line above them is the same on each page."""
+    cells = ["Yes"] * 20 + ["No"] * 10
+    rows = [(0, "http://single.example", "<article><table><tr>" + "".join(f"<td>{c}" for c in cells) + "</table></article>")]
+    want = {0: "\n".join(cells)}
+    for size in (40, 3000):
+        for i in range(size):
+            entry, marks = f"colour {i % 4}", ["Yes" if i >> bit & 1 else "No" for bit in range(4)]
+            page = f"<div>All rights reserved</div><article><ul><li>{entry}</ul><table><tr>" + "".join(f"<td>{m}" for m in marks) + "</table></article>"
+            rows.append((size + i, f"http://host{size}.example/{i}", page))
+            want[size + i] = "\n".join([entry, *marks])
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    assert {r.page_id: r.text for r in main_text(pages).collect()} == want
