@@ -6,7 +6,8 @@ is much the same on all pages carries no information; importance is the
 entropy of its contents over the pages that hold it, between 0 (always equal)
 and 1 (at least as varied as a few pages that all differ), whatever the size of
 the host.  Nodes and branches of low importance are taken out of each page,
-as are elements whose name or class says that they are not content.
+as are elements whose name or class says that they are not content, unless
+they hold most of the page's text.
 """
 
 from __future__ import annotations
@@ -31,9 +32,13 @@ MARKUP = re.compile(
     re.S | re.I)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 ASIDE = {"nav", "header", "footer", "aside", "form", "head", "menu", "dialog", "button", "select"}
-ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|respond"
-    r"|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|share|sharing|social|related|widget|login|signup|search)(?![a-z])", re.I)
+ASIDE_WORD = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|cookies?|consent|notice|popup|modal|newsletter|subscribe|comments?|respond"
+    r"|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|share|sharing|social|related|widget|login|signup|search)")
+PART_WORD = r"(?:site|page|main|top|bottom|left|right|box|bar|area|wrap|wrapper|container|block|section|list|slot|unit|inner|links?|buttons?|form|\d+)"
+#: a whole class, id or role that names an element beside the content: "ad-box" and "site-footer", but not "no-sidebar" or "comments-open"
+ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{PART_WORD}[-_]+)*{ASIDE_WORD}(?:[-_]+(?:{ASIDE_WORD}|{PART_WORD}))*(?!\S)", re.I)
+NEVER_BY_NAME = {"html", "body", "main", "h1", "h2", "h3", "h4", "h5", "h6"}  # the id of a heading repeats its words
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption",
           "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre",
           "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
@@ -42,15 +47,36 @@ SMALL_SIDE_ROWS = 200_000
 
 
 def blocks(html: str) -> Iterator[tuple[int, int, str]]:
-    """Branch, node and text of every block outside elements that are no content, in page order.
+    """Branch, node and text of every block of content, in page order.
+
+    Elements that are no content by their tag or name are left out with all they
+    hold, unless that is more than half of the page's text.
+    """
+    found, parents = all_blocks(html)
+    held = [0] * len(parents)
+    for _, _, aside, text in found:
+        held[aside] += len(text)
+    for aside in range(len(parents) - 1, 0, -1):
+        held[parents[aside]] += held[aside]
+    for branch, node, aside, text in found:
+        if not aside or 2 * held[aside] > held[0]:
+            yield branch, node, text
+
+
+def all_blocks(html: str) -> tuple[list[tuple[int, int, int, str]], list[int]]:
+    """Branch, node, innermost aside element and text of every block, in page order; and the aside element around each aside element.
+
+    Aside elements are numbered in page order from 1; 0 is the page.
 
     Nodes are numbered by a hash of the names on the way to them; a branch is
     the outermost element below the body.  Forgotten end tags are tolerated: a
     new block ends an open paragraph, an end tag ends what is open inside.
     """
-    stack: list[tuple[str, int, int, bool]] = []  # name, node, branch, whether it is content
+    stack: list[tuple[str, int, int, int]] = []  # name, node, branch, aside element
     open_names: dict[str, int] = {}
     text: list[str] = []
+    found: list[tuple[int, int, int, str]] = []
+    parents = [0]
 
     def close(name: str) -> None:
         while open_names.get(name):
@@ -59,13 +85,13 @@ def blocks(html: str) -> Iterator[tuple[int, int, str]]:
             if ended == name:
                 return
 
-    def block() -> Iterator[tuple[int, int, str]]:
+    def block() -> None:
         if text:
             words = " ".join(unescape("".join(text)).split())
             text.clear()
-            _, node, branch, content = stack[-1] if stack else ("", 0, 0, True)
-            if words and content:
-                yield branch, node, words
+            _, node, branch, aside = stack[-1] if stack else ("", 0, 0, 0)
+            if words:
+                found.append((branch, node, aside, words))
 
     at = 0
     for m in MARKUP.finditer(html):
@@ -76,7 +102,7 @@ def blocks(html: str) -> Iterator[tuple[int, int, str]]:
             continue
         name = m[3].lower()
         if name in BLOCKS:
-            yield from block()
+            block()
         elif name == "br":
             text.append(" ")
         if m[2]:
@@ -89,18 +115,22 @@ def blocks(html: str) -> Iterator[tuple[int, int, str]]:
         if name == "body":
             close("head")
         names = " ".join("".join(x) for x in NAMES.findall(m[4])) if m[4] else ""
-        _, parent, branch, content = stack[-1] if stack else ("", 0, 0, True)
-        aside = name in ASIDE or bool(names) and name not in ("html", "body") and ASIDE_NAMES.search(names) is not None
+        _, parent, branch, aside = stack[-1] if stack else ("", 0, 0, 0)
+        begins_aside = name in ASIDE or bool(names) and name not in NEVER_BY_NAME and ASIDE_NAMES.search(names) is not None
         if name not in BLOCKS:
-            if not aside:
+            if not begins_aside:
                 continue
-            yield from block()
+            block()
+        if begins_aside:
+            parents.append(aside)
+            aside = len(parents) - 1
         node = xxhash.xxh64_intdigest(f"{name} {names}", parent) >> 1
-        stack.append((name, node, branch or (0 if name in ("html", "body") else node), content and not aside))
+        stack.append((name, node, branch or (0 if name in ("html", "body") else node), aside))
         open_names[name] = open_names.get(name, 0) + 1
     if at < len(html):
         text.append(html[at:])
-    yield from block()
+    block()
+    return found, parents
 
 
 def host(url: str) -> F.Column:

@@ -40,3 +40,15 @@ def test_tables_and_short_lists_stay_on_small_and_large_hosts(spark):
             want[size + i] = "\n".join([entry, *marks])
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
     assert {r.page_id: r.text for r in main_text(pages).collect()} == want
+
+
+def test_names_are_weak_evidence(spark):
+    """Made-up pages whose content lies in elements with names or tags that often stand beside it."""
+    body = "<h2 id='related'>Related work</h2><p>A long line of text that says something</p>"
+    text = "Related work\nA long line of text that says something"
+    around = ['<main class="with-sidebar">', '<div class="no-sidebar">', '<article class="post comments-open">', '<form action="/">', '<div class="widget">', "<nav>"]
+    rows = [(i, f"http://host{i}.example", f"<body>{start}{body}<div class='side ad-box'>Buy</div>") for i, start in enumerate(around)]
+    rows.append((10, "http://ten.example", f"<p>{'First words ' * 9}<div class='no-sidebar'>Short</div><h2 id='related-work'>Work</h2><div id='site-footer'>Imprint</div>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = dict.fromkeys(range(len(around)), text) | {10: f"{'First words ' * 9}".strip() + "\nShort\nWork"}
+    assert {r.page_id: r.text for r in main_text(pages).collect()} == want
