@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 LAST_ID = 2**63 - 1
 BATCH_ROWS = 1024  # rows whose results a worker holds at once
+BATCH_BYTES, ROW_BYTES = 1 << 20, 64
 
 
 def without(df: DataFrame, names: list[str]) -> DataFrame:
@@ -42,6 +43,19 @@ def add_columns(df: DataFrame, fields: list[T.StructField], inputs: list[str],
     return df.select(*[f"`{n}`" for n in needed]).mapInArrow(run, T.StructType([*kept, *fields]))
 
 
+def in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of about a megabyte from rows of values; texts and byte strings are what counts."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += ROW_BYTES + sum(len(v) for v in row if isinstance(v, (str, bytes)))
+        if size > BATCH_BYTES:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*held, strict=True), schema.types)), schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*held, strict=True), schema.types)), schema=schema)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a string column as one byte array, and the len + 1 offsets into it; null counts as empty."""
     if column.null_count:

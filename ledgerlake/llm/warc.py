@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ledgerlake.llm.columns import in_batches
 from ledgerlake.operators.materialize import store_columns
 from ledgerlake.session import shared_dir
 
@@ -36,7 +37,6 @@ LEAST_REVISITED = 1000
 RECORDS_PER_ARCHIVE = 4096
 SAMPLE_BYTES, DICTIONARY_BYTES = 4 << 20, 64 << 10  # what a dictionary is trained on, and its size
 CHUNK = 1 << 16
-BATCH_BYTES = 1 << 20
 BROADCAST_ROWS = 200_000
 SALTS = 32
 RECORD_SCHEMA = """archive string, record_id string, record_type string, url string, payload binary, payload_bytes long,
@@ -162,19 +162,6 @@ def parse_record(record: bytes) -> tuple:
     return (*identity, None if refers_to else payload, int(stated), base64.b32decode(digest.upper()).hex(), refers_to, None)
 
 
-def packed(rows: Iterator[tuple], schema: pa.Schema, sized: int) -> Iterator[pa.RecordBatch]:
-    """Batches of about a megabyte, judged by the binary value at ``sized``."""
-    held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += len(row[sized] or b"") + 200
-        if size > BATCH_BYTES:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*held), schema.types)), schema=schema)
-            held, size = [], 0
-    if held:
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*held), schema.types)), schema=schema)
-
-
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url: str = "url", html: str = "html",
                    least_revisited: int = LEAST_REVISITED, crawled_at: dt.datetime | None = None) -> None:
     """Write one record for each page as archives below ``path``, a folder that must not exist yet.
@@ -208,7 +195,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url:
                     refers_to = ID_PREFIX + kept.as_py() if kept.is_valid else None
                     yield record_bytes(f"{ID_PREFIX}{number.as_py() or ''}", address.as_py(), content.as_py(), digest.as_py(), refers_to, date)
 
-        return packed(((frame,) for frame in archive_frames(records())), pa.schema({"frame": pa.binary()}), 0)
+        return in_batches(((frame,) for frame in archive_frames(records())), pa.schema({"frame": pa.binary()}))
 
     archived = joined.select("id", "url", "payload", "digest", revisited.alias("kept")).mapInArrow(written, "frame binary")
     # a new file starts where a new dictionary does
@@ -230,8 +217,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     yield archive.as_py(), *((*[None] * 7, fault) if fault else parse_record(record))
 
     schema = to_arrow_schema(T.StructType.fromDDL(RECORD_SCHEMA))
-    payload = schema.get_field_index("payload")
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(lambda batches: packed(records(batches), schema, payload), RECORD_SCHEMA)
+    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(lambda batches: in_batches(records(batches), schema), RECORD_SCHEMA)
 
 
 def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
