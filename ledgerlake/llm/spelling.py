@@ -4,7 +4,8 @@ Words are arranged in a trie by how often each letter occurs in them, one
 letter a level.  One inserted, deleted or replaced letter leaves at most one
 count too high and one too low, so a search through the trie may spend one
 surplus and one deficit; the words that it reaches are compared letter by
-letter.
+letter.  Of two near words only one looks for the other: a search spends its
+deficit first.
 
 The top levels of the trie are cells that Spark deals to tasks.  A word is
 stored in one cell and looked up in those within its budget.  A large cell is
@@ -20,22 +21,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.columns import in_batches
 from ledgerlake.operators.materialize import broadcast_if_small, materialize, store_columns
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEVELS = "eaisrntolcdumpghbvfyqkzwjx"  # frequent letters first: their counts tell words apart early
 LEVEL_OF = {letter: level for level, letter in enumerate(LEVELS)}
 MOST_TOP_LEVELS = 12
-BLOCK_WORDS = 4096
-LEAF_WORDS = 6
+BLOCK_WORDS = 1 << 16
+LEAF_WORDS = 12
+STORED, CLEAN, LESS, SPENT = range(4)  # a word in its own cell; a search that has spent nothing, its deficit, its surplus too
+ROUTED = pa.schema({"cell": pa.binary(), "spent": pa.int8(), "word": pa.string(), "n": pa.int64()})
+PAIRS = pa.schema({"word": pa.string(), "near": pa.string(), "near_n": pa.int64()})
 
 
-def letter_counts(word: str) -> list[int]:
-    """How often the letters of each level occur; other letters share the level of their code point."""
+def letter_counts(word: str) -> bytes:
+    """How often the letters of each level occur, 255 at the most; other letters share the level of their code point."""
     counts = [0] * len(LEVELS)
     for letter in word:
         counts[LEVEL_OF.get(letter, ord(letter) % len(LEVELS))] += 1
-    return counts
+    return bytes(counts) if len(word) < 256 else bytes(min(c, 255) for c in counts)
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -49,47 +54,48 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[at + (longer >= 0):] == b[at + (longer <= 0):]
 
 
-def grow(entries: list[tuple[list[int], str, int]], level: int):
-    """A trie of (letter counts, word, occurrences) from ``level`` on; a branch of few words stays a list."""
+def grow(entries: list[tuple[int, bytes, str, int]], level: int):
+    """A trie of (length, letter counts, word, occurrences) from ``level`` on; a branch of few words stays a list."""
     if len(entries) <= LEAF_WORDS or level == len(LEVELS):
         return entries
     branches = defaultdict(list)
     for entry in entries:
-        branches[entry[0][level]].append(entry)
+        branches[entry[1][level]].append(entry)
     return {count: grow(part, level + 1) for count, part in branches.items()}
 
 
-def search(trie, word: str, level: int, surplus: int, deficit: int) -> Iterator[tuple[str, int]]:
-    """Words of the trie one edit away from ``word``, with their occurrences."""
-    counts = letter_counts(word)
-    paths = [(trie, level, surplus, deficit)]
+def search(trie, entry: tuple[int, bytes, str, int], level: int, spent: int) -> Iterator[tuple[str, int]]:
+    """Words of the trie one edit away from that of ``entry`` and before it in the order of entries, with their occurrences."""
+    length, counts, word, _ = entry
+    head, tail = word[:length // 2], word[length // 2:]  # a single edit leaves one of them as it is
+    paths = [(trie, level, spent)]
     while paths:
-        node, level, surplus, deficit = paths.pop()
-        if isinstance(node, list):
-            yield from ((other, n) for _, other, n in node if one_edit_apart(word, other))
+        node, level, spent = paths.pop()
+        if type(node) is list:
+            for other in node:
+                near = other[2]
+                if (near.startswith(head) or near.endswith(tail)) and other < entry and one_edit_apart(word, near):
+                    yield near, other[3]
             continue
         count = counts[level]
         if count in node:
-            paths.append((node[count], level + 1, surplus, deficit))
-        if surplus and count + 1 in node:
-            paths.append((node[count + 1], level + 1, 0, deficit))
-        if deficit and count - 1 in node:
-            paths.append((node[count - 1], level + 1, surplus, 0))
-
-
-def reachable_cells(counts: list[int]) -> Iterator[tuple[bytes, int, int]]:
-    """Cells of top counts within the budget, each with the surplus and deficit that are left for the levels below."""
-    top = [min(c, 254) for c in counts]  # counts that a byte can't hold share a cell
-    yield bytes(top), 1, 1
-    for more in range(len(top)):
-        raised = [c + (i == more) for i, c in enumerate(top)]
-        yield bytes(raised), 0, 1
-        for less in range(len(top)):
-            if less != more and top[less]:
-                yield bytes(c - (i == less) for i, c in enumerate(raised)), 0, 0
+            paths.append((node[count], level + 1, spent))
+        if spent == CLEAN and count - 1 in node:
+            paths.append((node[count - 1], level + 1, LESS))
+        elif spent == LESS and count + 1 in node:
+            paths.append((node[count + 1], level + 1, SPENT))
+
+
+def reachable_cells(top: bytes) -> Iterator[tuple[bytes, int]]:
+    """Cells of top counts within the budget, each with what was spent."""
+    yield top, CLEAN
     for less in range(len(top)):
         if top[less]:
-            yield bytes(c - (i == less) for i, c in enumerate(top)), 1, 0
+            lowered = top[:less] + bytes([top[less] - 1]) + top[less + 1:]
+            yield lowered, LESS
+            for more in range(less + 1, len(top)):
+                if top[more] < 255:
+                    yield lowered[:more] + bytes([top[more] + 1]) + lowered[more + 1:], SPENT
 
 
 def count_words(docs: DataFrame, text: str = "text", least_letters: int = 6, least_count: int = 5) -> DataFrame:
@@ -106,57 +112,46 @@ def count_words(docs: DataFrame, text: str = "text", least_letters: int = 6, lea
 
 def near_words(words: DataFrame) -> DataFrame:
     """Of each of the distinct ``words`` (``word``, ``n``) with near words: their number ``n_near`` and the most frequent one, ``near`` (``near_n``)."""
-    spark = words.sparkSession
     depth = min(MOST_TOP_LEVELS, 3 + (words.count() // BLOCK_WORDS).bit_length())
 
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for start in range(0, len(batch), 1024):
-                part = batch.slice(start, 1024)
-                rows = [(cell, asked, surplus, deficit, word, n)
-                        for word, n in zip(part.column(0).to_pylist(), part.column(1).to_pylist())
-                        for i, (cell, surplus, deficit) in enumerate(reachable_cells(letter_counts(word)[:depth]))
-                        for asked in ((False, True) if i == 0 else (True,))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values, kind) for values, kind in zip(zip(*rows), (pa.binary(), pa.bool_(), pa.int8(), pa.int8(), pa.string(), pa.int64()))],
-                    names=["cell", "asked", "surplus", "deficit", "word", "n"])
-
-    routed = words.select("word", "n").mapInArrow(dealt, "cell binary, asked boolean, surplus byte, deficit byte, word string, n long")
+            for word, n in zip(*(c.to_pylist() for c in batch.columns)):
+                top = letter_counts(word)[:depth]
+                yield top, STORED, word, n
+                for cell, spent in reachable_cells(top):
+                    yield cell, spent, word, n
+
+    routed = words.select("word", "n").mapInArrow(lambda batches: in_batches(dealt(batches), ROUTED), "cell binary, spent byte, word string, n long")
     stored = store_columns(routed)
-    sizes = broadcast_if_small(stored.where("not asked").groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_WORDS).cast("int").alias("blocks")))
-    own = F.array(F.pmod(F.hash("word"), "blocks"))
-    blocks = F.when(F.col("asked"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_stored = F.col("spent") == STORED
+    sizes = broadcast_if_small(stored.where(is_stored).groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_WORDS).cast("int").alias("blocks")))
+    blocks = F.when(is_stored, F.array(F.pmod(F.hash("word"), "blocks"))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (
-        stored.join(sizes, "cell").withColumn("block", F.explode(blocks))
-        .repartition(tasks, "cell", "block").sortWithinPartitions("cell", "block", "asked")
-        .select("cell", "block", "asked", "surplus", "deficit", "word", "n")
+        stored.join(sizes, "cell").withColumn("block", F.explode(blocks)).repartition(tasks, "cell", "block")
+        .sortWithinPartitions("cell", "block", "spent").select("cell", "block", "spent", "word", "n")
     )
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         place, entries, trie = None, [], None
         for batch in batches:
-            out = []
-            for cell, block, asked, surplus, deficit, word, n in zip(*(c.to_pylist() for c in batch.columns)):
+            for cell, block, spent, word, n in zip(*(c.to_pylist() for c in batch.columns)):
                 if (cell, block) != place:
                     place, entries, trie = (cell, block), [], None
-                if not asked:
-                    entries.append((letter_counts(word), word, n))
+                entry = len(word), letter_counts(word), word, n
+                if spent == STORED:
+                    entries.append(entry)
                     continue
                 if trie is None:
                     trie = grow(entries, depth)
-                near = list(search(trie, word, depth, surplus, deficit))
-                if near:
-                    best, best_n = min(near, key=lambda x: (-x[1], x[0]))
-                    out.append((word, len(near), best, best_n))
-            columns = list(zip(*out)) or [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64()))],
-                names=["word", "n_near", "near", "near_n"])
+                for near, near_n in search(trie, entry, depth, spent):
+                    yield word, near, near_n
+                    yield near, word, n
 
+    pairs = placed.mapInArrow(lambda batches: in_batches(found(batches), PAIRS), "word string, near string, near_n long")
     best = F.min(F.struct((-F.col("near_n")).alias("rank"), "near"))
-    return placed.mapInArrow(found, "word string, n_near long, near string, near_n long").groupBy("word").agg(
-        F.sum("n_near").alias("n_near"), best.alias("best")).select(
+    return pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best")).select(
         "word", "n_near", "best.near", (-F.col("best.rank")).alias("near_n"))
 
 
