@@ -16,6 +16,11 @@ TRANSFER_COLUMNS = (
 COMPLETED = "concluido"
 
 
+def file_of(raw: DataFrame) -> list[str]:
+    """The delivery's file name, where rows carry it."""
+    return [c for c in raw.columns if c == "source_file"]
+
+
 def clean_transfers(raw: DataFrame) -> DataFrame:
     """Advisor codes reduced to letters and digits; status folded to plain lower case.
 
@@ -23,6 +28,7 @@ def clean_transfers(raw: DataFrame) -> DataFrame:
     ``' Concluído '`` becomes ``'concluido'``.  Every input row is kept.
     """
     return raw.select(
+        *file_of(raw),
         "cod_xp",
         alnum_code("cod_aai_origem").alias("cod_aai_origem"),
         alnum_code("cod_aai_destino").alias("cod_aai_destino"),
@@ -36,7 +42,7 @@ def clean_transfers(raw: DataFrame) -> DataFrame:
 def clean_returns(raw: DataFrame) -> DataFrame:
     """Monthly return rows that carry a value, with the month label trimmed and lower-cased."""
     return raw.filter(F.col("portfolio_rentabilidade").isNotNull()).select(
-        "conta_xp_cliente", "data_relatorio", "ano",
+        *file_of(raw), "conta_xp_cliente", "data_relatorio", "ano",
         F.lower(F.trim("mes")).alias("mes"),
         "mes_num", "portfolio_rentabilidade", "data_carga",
     )
@@ -45,7 +51,7 @@ def clean_returns(raw: DataFrame) -> DataFrame:
 def latest_rates(raw: DataFrame) -> DataFrame:
     """One rate per business date: the greatest load wins, then the greatest rate."""
     return latest_per_key(
-        raw.select("data_ref", "taxa_cdi", "data_carga"),
+        raw.select(*file_of(raw), "data_ref", "taxa_cdi", "data_carga"),
         ["data_ref"],
         [F.col("data_carga").desc(), F.col("taxa_cdi").desc()],
     )

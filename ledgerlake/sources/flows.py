@@ -14,13 +14,15 @@ from ledgerlake.functions.dates import month_start, parse_sheet_date
 from ledgerlake.functions.numbers import parse_plain_decimal
 from ledgerlake.functions.text import normalize_text, upper_code_or_null
 from ledgerlake.operators.materialize import store_columns
-from ledgerlake.operators.rows import BANNER_FLAG, drop_report_tail, mark_banner, strip_report_rows
+from ledgerlake.operators.rows import BANNER_FLAG, delivery_date, drop_report_tail, mark_banner, strip_report_rows
+from ledgerlake.operators.table_store import TableStore
 from ledgerlake.sources.bronze import Bronze
 from ledgerlake.sources.workbooks import sheet_columns
 
 BANNER = "filtros aplicados:"
 SHEET_CELLS = ("data", "assessor", "cod_do_cliente", "tipo_de_captacao", "aux", "captacao")
 FOOTER_ROWS = 2
+MOVEMENTS, QUARANTINE = "movements", "movement_quarantine"
 
 # Display headers of the movement workbook and the columns they fill.
 WORKBOOK_HEADERS = {
@@ -88,16 +90,19 @@ def parsed_sheet_body(raw: DataFrame, stored: bool = True) -> DataFrame:
     return drop_report_tail(parsed, FOOTER_ROWS)
 
 
-def replace_months_by_latest_file(accepted: DataFrame, date_col: str = "data_ref", within: tuple[str, ...] = ()) -> DataFrame:
+def replace_months_by_latest_file(accepted: DataFrame, date_col: str = "data_ref", within: tuple[str, ...] = (), by_date: bool = False) -> DataFrame:
     """Apply files in name order, each replacing earlier rows of the months it covers.
 
     Equivalent to keeping, for every month, only the rows of the greatest file
     name that has accepted rows in that month.  The month table has one row per
     calendar month, a bound set by the calendar, so it is broadcast.  With
     ``within`` each month of each value of these columns is replaced by itself.
+    With ``by_date`` files count in the order of the dates in their names, those
+    without one first.
     """
+    order = F.struct(delivery_date(), "source_file") if by_date else F.struct("source_file")
     with_month = accepted.withColumn("_month", month_start(date_col))
-    latest = with_month.groupBy("_month", *within).agg(F.max("source_file").alias("_latest_file"))
+    latest = with_month.groupBy("_month", *within).agg(F.max(order)["source_file"].alias("_latest_file"))
     return (
         with_month.join(F.broadcast(latest), ["_month", *within])
         .filter(F.col("source_file") == F.col("_latest_file"))
@@ -115,6 +120,34 @@ def load_movements(raw: DataFrame, stored: bool = True) -> DataFrame:
     return replace_months_by_latest_file(accepted)
 
 
+def delivery_month():
+    """Month of a delivery, read from its file name."""
+    return F.coalesce(F.date_format(delivery_date(), "yyyy-MM"), F.lit("none"))
+
+
+def store_movements(store: TableStore, parsed: DataFrame) -> DataFrame:
+    """Fold parsed sheet rows into the stored movements and the quarantine; returns the stored movements.
+
+    A month holds the rows of its latest delivery, stored or new, so deliveries
+    may come in any order and come again.  Only the months that the rows fall in
+    are read and written.  Rejected rows are kept by the month of their delivery.
+    """
+    files = parsed.select("source_file").distinct()
+    accepted = parsed.filter(F.col("reason").isNull()).select(*MOVEMENT_COLUMNS).withColumn("data_carga", delivery_date())
+    rejected = parsed.filter(F.col("reason").isNotNull()).select("source_file", "row_no", "reason", "raw_data", "raw_captacao")
+    delivered = [r[0] for r in files.select(delivery_month()).distinct().collect()]
+    quarantine = store.read(QUARANTINE, delivered)
+    if quarantine is not None:
+        rejected = quarantine.join(files, "source_file", "left_anti").select(*rejected.columns).unionByName(rejected)
+    store.replace_parts(QUARANTINE, rejected, delivery_month(), emptied=delivered)
+    month = F.date_format("data_ref", "yyyy-MM")
+    months = [r[0] for r in accepted.select(month).distinct().collect()]
+    stored = store.read(MOVEMENTS, months)
+    if stored is not None:
+        accepted = stored.join(files, "source_file", "left_anti").select(*accepted.columns).unionByName(accepted)
+    return store.replace_parts(MOVEMENTS, replace_months_by_latest_file(accepted), month)
+
+
 def rejected_movements(raw: DataFrame, stored: bool = True) -> DataFrame:
     """Sheet rows that cannot be loaded, with the reason and the original cells."""
     parsed = parsed_sheet_body(raw, stored)

@@ -7,7 +7,7 @@ from test_plans import plan_text
 
 from ledgerlake.plans import closing, net_flow
 from ledgerlake.sources.bronze import SCHEMAS, Bronze
-from ledgerlake.sources.flows import load_movements
+from ledgerlake.sources.flows import load_movements, parsed_sheet_body, store_movements
 
 
 def delivery(day, *amounts, month="2025-03"):
@@ -21,11 +21,9 @@ def schema_of(name):
 
 
 def test_an_older_delivery_that_arrives_late_replaces_nothing(spark, scratch):
-    from ledgerlake.sources.flows import MOVEMENT_COLUMNS
     store = closing.warehouse(spark, scratch)
     for rows in (delivery("2025-03-20", 20), delivery("2025-03-12", 12), delivery("2025-04-02", 5, month="2019-01")):
-        accepted = load_movements(spark.createDataFrame(rows, schema_of("flow_sheet_rows"))).select(*MOVEMENT_COLUMNS)
-        stored = closing.stored_movements(store, accepted)
+        stored = store_movements(store, parsed_sheet_body(spark.createDataFrame(rows, schema_of("flow_sheet_rows"))))
     assert {(int(r.valor_captacao), r.data_carga) for r in stored.collect()} == {
         (20, dt.date(2025, 3, 20)), (5, dt.date(2025, 4, 2))}
 
@@ -33,7 +31,7 @@ def test_an_older_delivery_that_arrives_late_replaces_nothing(spark, scratch):
 def test_close_merges_both_marts_and_audits_failures_too(spark, sf_tiny, scratch, monkeypatch):
     closing.close_net_flow_month(spark, sf_tiny, root=scratch)
     store = closing.warehouse(spark, scratch)
-    clients = sorted(map(tuple, store.read("client_net_flow").collect()), key=str)
+    clients = sorted(map(tuple, store.read("client_net_flow").drop("row_hash").collect()), key=str)
     assert clients == sorted(map(tuple, net_flow.client_net_flow(spark, sf_tiny).collect()), key=str)
     before = store.current_version("advisor_net_flow")
     real = closing.reconcile_net_flow

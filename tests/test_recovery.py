@@ -1,10 +1,13 @@
 """Stored tables after interrupted publishes, deep team trees, and row versions (all rows made up for the test)."""
 
+import datetime as dt
 import os
 
 import pytest
 
-from ledgerlake.operators.loads import TableStore, version_rows
+from ledgerlake.operators import table_store
+from ledgerlake.operators.loads import version_rows
+from ledgerlake.operators.table_store import TableStore
 from ledgerlake.plans.org import flatten_teams
 
 
@@ -38,7 +41,51 @@ def test_deep_trees_and_cycles(spark):
 
 
 def test_a_row_absent_from_the_source_stays_once(spark):
-    import datetime as dt
     first = version_rows(None, spark.createDataFrame([(1, None), (2, "x")], "k int, v string"), ["k"], ["v"], dt.date(2025, 1, 1))
     later = version_rows(first, spark.createDataFrame([(2, "y")], "k int, v string"), ["k"], ["v"], dt.date(2025, 2, 1))
     assert sorted((r.k, r.v, r.version, r.is_current) for r in later.collect()) == [(1, None, 1, True), (2, "x", 1, False), (2, "y", 2, True)]
+
+
+def test_a_version_never_ends_before_it_begins(spark):
+    day = dt.date(2025, 12, 31)
+    state = None
+    for value in ("a", "b", "c"):
+        state = version_rows(state, spark.createDataFrame([(1, value)], "k int, v string"), ["k"], ["v"], day)
+    assert [(r.v, r.version, r.valid_since, r.valid_until) for r in state.collect()] == [("c", 1, day, None)]
+    later = version_rows(state, spark.createDataFrame([(1, "d")], "k int, v string"), ["k"], ["v"], day + dt.timedelta(days=2))
+    assert sorted((r.v, r.version, r.valid_until) for r in later.collect()) == [("c", 1, day + dt.timedelta(days=1)), ("d", 2, None)]
+
+
+def data_files(path):
+    return {os.path.join(folder, f) for folder, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
+
+
+def test_only_changed_parts_are_written(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = [(month, i, f"v{i}") for month in ("2025-01", "2025-02", None) for i in range(5)]
+    make = lambda rows: spark.createDataFrame(rows, "month string, k int, v string")
+    read = lambda: sorted(map(tuple, store.read("t").collect()), key=str)
+    store.publish("t", make(rows), "month")
+    first = data_files(scratch)
+    store.publish("t", make(rows[::-1]), "month")
+    assert data_files(scratch) == first and read() == sorted(rows, key=str)
+    changed = [("2025-02", 9, "new")]
+    store.replace_parts("t", make(changed), "month")
+    new = data_files(scratch) - first
+    assert new and all("_part=2025-02" in f for f in new)
+    assert read() == sorted([r for r in rows if r[0] != "2025-02"] + changed, key=str)
+    store.replace_parts("t", make([]), "month", emptied=["2025-01"])
+    assert sorted(store.parts("t")) == ["2025-02", "none"] and data_files(scratch) - first == new
+    unused = store.unused_folders("t", keep=1)
+    assert len(unused) == 2 and not any(f.endswith("none") for f in unused)
+    assert [r.k for r in store.read("t", ["2025-02"]).collect()] == [9]
+    with pytest.raises(ValueError, match="parts are named"):
+        store.publish("t", make([("a/b", 1, "x")]), "month")
+
+
+def test_appended_rows_are_compacted(spark, scratch, monkeypatch):
+    monkeypatch.setattr(table_store, "MOST_APPENDED", 3)
+    store = TableStore(spark, scratch)
+    for i in range(5):
+        store.append("t", spark.range(i, i + 1))
+    assert sorted(r.id for r in store.read("t").collect()) == list(range(5)) and len(store.parts("t")) == 2
