@@ -15,7 +15,7 @@ from ledgerlake.sources.feeds import COMPLETED, clean_transfers
 
 OPENED = "habilitacao"
 ACTIVATED = "ativacao"
-LOW_BAND = "ate 300k"
+LOW_BAND, HIGH_BAND = "ate 300k", "acima de 300k"
 COUNT_COLUMNS = ("opened_ate_300k", "opened_acima_300k", "activated_ate_300k", "activated_acima_300k")
 HORIZONS = ("3m", "6m", "12m", "qtd", "std", "ytd")
 
@@ -169,8 +169,55 @@ def transfer_counts(transfers: DataFrame) -> DataFrame:
     )
 
 
+def transfer_routes(transfers: DataFrame) -> DataFrame:
+    """Clients with more than one completed transfer: the advisors they passed through, in order.
+
+    A transfer counts once however often it was loaded.  ``went_back`` tells
+    whether a client came to an advisor that an earlier transfer had left.
+    """
+    done = clean_transfers(transfers).filter((F.col("status") == COMPLETED) & F.col("cod_xp").isNotNull()).drop("data_carga", "status").distinct()
+    order = F.struct("data_solicitacao", "data_transferencia", F.col("cod_aai_origem").alias("origin"), F.col("cod_aai_destino").alias("destination"))
+    clients = done.groupBy("cod_xp").agg(
+        F.count(F.lit(1)).alias("transfers"), F.min("data_solicitacao").alias("first_request"), F.max("data_solicitacao").alias("last_request"),
+        F.sort_array(F.collect_list(order)).alias("steps")).filter(F.col("transfers") > 1)
+    advisor = lambda step, side: F.coalesce(step[side], F.lit(""))
+    route = F.transform("steps", lambda s: F.concat(advisor(s, "origin"), F.lit("->"), advisor(s, "destination")))
+    left_before = lambda s, at: F.exists(F.slice("steps", 1, at), lambda earlier: F.coalesce(earlier["origin"] == s["destination"], F.lit(False)))
+    return clients.select("cod_xp", "transfers", "first_request", "last_request", F.array_join(route, ", ").alias("route"),
+                          F.exists(F.transform("steps", left_before), lambda again: again).alias("went_back"))
+
+
+def activation_funnel(events: DataFrame) -> DataFrame:
+    """Opened accounts by month and wealth band: how many become active, how fast, and how many leave.
+
+    An account opens once, on its earliest opening day; activations and churns
+    before that day do not count.
+    """
+    rows = events.select(F.trim("cod_xp").alias("account"), normalize_text("tipo_movimentacao").alias("kind"), normalize_text("faixa_pl").alias("faixa"), "data_ref")
+    account = Window.partitionBy("account")
+    opened = rows.withColumn("opening", F.min(F.when(F.col("kind") == OPENED, F.col("data_ref"))).over(account)).filter(
+        F.col("data_ref") >= F.col("opening"))
+    first = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("data_ref")))
+    has_high = F.max(F.when(F.col("data_ref") == F.col("opening"), F.col("faixa") != LOW_BAND))  # null without any band
+    accounts = opened.groupBy("account", "opening").agg(F.when(has_high, HIGH_BAND).when(~has_high, LOW_BAND).alias("band"), first(ACTIVATED).alias("activation"), first("evasao").alias("churn"))
+    days = F.datediff("activation", "opening")
+    return accounts.groupBy(month_start("opening").alias("month"), "band").agg(
+        F.count(F.lit(1)).alias("opened"), F.count_if(days <= 30).alias("activated_30d"), F.count_if(days <= 90).alias("activated_90d"),
+        F.count("activation").alias("activated"), F.count("churn").alias("churned"), F.median(days).alias("median_days"))
+
+
 # --- table-level jobs ---------------------------------------------------------
 
+def client_transfer_routes(spark: SparkSession, path: str) -> DataFrame:
+    """Clients who changed advisor more than once, with their route."""
+    return transfer_routes(Bronze(spark, path).transfer_requests)
+
+
+def account_activation_funnel(spark: SparkSession, path: str) -> DataFrame:
+    """Opened, activated and lost accounts per opening month and wealth band."""
+    return activation_funnel(Bronze(spark, path).account_events)
+
+
 def lifecycle_fact(spark: SparkSession, path: str) -> DataFrame:
     """Lifecycle events attributed to the advisor's person and team on the event date."""
     b = Bronze(spark, path)
