@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start
 from ledgerlake.operators.rows import latest_per_key
-from ledgerlake.plans.closing import folder_store
+from ledgerlake.operators.stored_marts import folder_store
 from ledgerlake.plans.net_flow import NetFlowInputs
 from ledgerlake.plans.returns import build_client_returns, monthly_benchmark
 from ledgerlake.plans.surveys import build_survey_fact

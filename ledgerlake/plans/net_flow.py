@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import month_index, month_start
 from ledgerlake.functions.numbers import round_half_up
 from ledgerlake.operators.materialize import store_columns
+from ledgerlake.operators.stored_marts import stored_mart
 from ledgerlake.operators.temporal import asof_lookup, people_by_code, person_names, team_at
 from ledgerlake.sources.bronze import Bronze
 from ledgerlake.sources.feeds import COMPLETED, clean_transfers
@@ -305,6 +306,9 @@ def build_client_net_flow(inflows: DataFrame, redemptions: DataFrame, snapshots:
     )
 
 
+MART_TABLES = ("flow_sheet_rows", "transfer_requests", "account_snapshots", "advisor_memberships")
+
+
 class NetFlowInputs:
     """Silver facts of one landed folder, built lazily."""
 
@@ -338,6 +342,11 @@ class NetFlowInputs:
         return build_client_net_flow(self.inflows, self.redemptions, self.bronze.account_snapshots)
 
 
+def report_mart(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The ``advisor_mart`` or ``client_mart`` that reports read: the stored one while the landed tables are unchanged."""
+    return stored_mart(spark, path, name, MART_TABLES, lambda: getattr(NetFlowInputs(spark, path), name))
+
+
 # --- reports over the marts -------------------------------------------------
 
 def reconcile_net_flow(inflows: DataFrame, redemptions: DataFrame, mart: DataFrame) -> DataFrame:
@@ -483,27 +492,27 @@ def net_flow_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 
 def flow_by_team(spark: SparkSession, path: str) -> DataFrame:
     """Monthly flow totals and mean net per advisor for each team."""
-    return flows_by_team(NetFlowInputs(spark, path).advisor_mart)
+    return flows_by_team(report_mart(spark, path, "advisor_mart"))
 
 
 def advisor_flow_rank(spark: SparkSession, path: str) -> DataFrame:
     """Advisors ranked by net flow within each month."""
-    return rank_advisors_by_flow(NetFlowInputs(spark, path).advisor_mart)
+    return rank_advisors_by_flow(report_mart(spark, path, "advisor_mart"))
 
 
 def advisor_outflow_risk(spark: SparkSession, path: str) -> DataFrame:
     """Yearly share of redeem-only clients among depositing clients per advisor."""
-    return outflow_risk(NetFlowInputs(spark, path).advisor_mart)
+    return outflow_risk(report_mart(spark, path, "advisor_mart"))
 
 
 def months_without_flows(spark: SparkSession, path: str) -> DataFrame:
     """Gaps in the advisor mart's monthly coverage."""
-    return months_missing_from(NetFlowInputs(spark, path).advisor_mart)
+    return months_missing_from(report_mart(spark, path, "advisor_mart"))
 
 
 def negative_flow_streaks(spark: SparkSession, path: str) -> DataFrame:
     """Accounts with three consecutive active months of net outflow."""
-    return negative_streaks(NetFlowInputs(spark, path).client_mart)
+    return negative_streaks(report_mart(spark, path, "client_mart"))
 
 
 def flow_breakdown(spark: SparkSession, path: str) -> DataFrame:

@@ -72,11 +72,11 @@ def account_month_features(flows: DataFrame, snapshots: DataFrame, answers: Data
 
     scores = answers.select(
         F.trim("customer_id").try_cast("bigint").alias("cod_xp"), "data_resposta",
-        F.col("xp_aniversario_nps_assessor").alias("score"), "data_carga",
+        F.col("xp_aniversario_nps_assessor").alias("score"), (-F.unix_date("data_carga")).alias("load_age"),
     ).filter(F.col("cod_xp").isNotNull() & F.col("data_resposta").isNotNull())
     with_score = asof_lookup(
         rows.withColumn("_month_end", F.last_day("month")), scores, key="cod_xp", left_on="_month_end",
-        right_on="data_resposta", payload=["score"], tie_keys=["data_carga"], direction="backward")
+        right_on="data_resposta", payload=["score"], tie_keys=["load_age"], direction="backward")  # of one day's answers the latest load
     s = F.col("asof_score")
     return with_score.select(
         "cod_xp", "month", "custody", "net_flow", "inflows", "redemptions", "net_flow_3m",

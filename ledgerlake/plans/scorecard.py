@@ -1,7 +1,8 @@
 """Goal scorecards: realized values from stored formulas, attainment and the views on it.
 
 Realized values come from the indicator catalog's formulas, ``AGG(metric)``
-with ``AGG`` one of SUM, AVG, COUNT, MIN, MAX, evaluated with native
+with ``AGG`` one of SUM, AVG, COUNT, MIN, MAX and LAST (the value at the
+latest date of the month), evaluated with native
 aggregates over person-month metrics taken from the marts (net flow, NPS,
 activations, lifecycle, wealth, revenue, returns against the benchmark).  A
 formula that does not parse or names an unknown metric flags its rows and the
@@ -20,16 +21,18 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import month_index, month_start
 from ledgerlake.operators.materialize import materialize
 from ledgerlake.operators.rows import latest_per_key
+from ledgerlake.operators.stored_marts import stored_mart
 from ledgerlake.operators.temporal import people_by_code
+from ledgerlake.plans.advisor_metrics import ASSET_CLASSES
 from ledgerlake.plans.goals import CARD, DEFAULT_AS_OF, GoalTables
-from ledgerlake.plans.net_flow import NetFlowInputs
+from ledgerlake.plans.net_flow import MART_TABLES, NetFlowInputs
 from ledgerlake.plans.org import build_activations, build_lifecycle_fact
 from ledgerlake.plans.returns import benchmark_comparison, build_client_returns, monthly_benchmark
 from ledgerlake.plans.surveys import build_advisor_nps, build_survey_fact
 from ledgerlake.plans.wealth import build_client_wealth_monthly
 from ledgerlake.sources.feeds import latest_rates
 
-FORMULA = r"^\s*(?i)(SUM|AVG|COUNT|MIN|MAX)\s*\(\s*([A-Za-z_][A-Za-z0-9_]*)\s*\)\s*$"
+FORMULA = r"^\s*(?i)(SUM|AVG|COUNT|MIN|MAX|LAST)\s*\(\s*([A-Za-z_][A-Za-z0-9_]*)\s*\)\s*$"
 # Attainment bands (percent): lower bounds and labels, highest first.
 STATUS_BANDS = ((120, "exceeded"), (100, "met"), (80, "partial"))
 BELOW = "below"
@@ -44,7 +47,9 @@ ANOMALY_WARNING = (-50, 300)
 METRICS = (
     "captacao_liquida", "captacao_bruta", "resgates", "nps_assessor", "taxa_resposta_nps", "patrimonio_custodia",
     "share_of_wallet", "receita_mes", "rentab_acima_cdi", "ativacoes_300k", "habilitacoes", "evasoes",
+    "ticket_medio", "clientes_ativos", "diversificacao",
 )
+METRIC_TABLES = (*MART_TABLES, "account_events", "survey_invites", "survey_answers", "return_reports", "cdi_daily")
 # Measures whose monthly value is itself a number of events.
 COUNTED_METRICS = ("ativacoes_300k", "habilitacoes", "evasoes")
 CARD_KEYS = ["crm_id", "indicator_code", "period_start"]
@@ -77,7 +82,7 @@ def person_month_metrics(spark: SparkSession, path: str) -> DataFrame:
     mart = NetFlowInputs(spark, path).advisor_mart
     flows = by_advisor(mart, "cod_assessor", {
         "captacao_liquida": F.col("net_total"), "captacao_bruta": F.col("gross_total"),
-        "resgates": F.abs("redeemed_total")})
+        "resgates": F.abs("redeemed_total"), "ticket_medio": F.col("avg_inflow_ticket")})
     nps = by_advisor(build_advisor_nps(build_survey_fact(b.survey_invites, b.survey_answers), b.advisor_memberships)
                      .filter(F.col("nps_mes").isNotNull() | F.col("response_rate").isNotNull()),
                      "cod_assessor", {"nps_assessor": F.col("nps_mes") * 100,
@@ -91,6 +96,11 @@ def person_month_metrics(spark: SparkSession, path: str) -> DataFrame:
                                           month_start("data_ref").alias("month")).agg(
         F.sum("receita_mes").alias("revenue"))
     revenue = by_advisor(revenue, "cod_aai", {"receita_mes": F.col("revenue")})
+    held = sum(F.when(F.col(c) > 0, 1).otherwise(0) for c in ASSET_CLASSES)
+    books_by_day = b.account_snapshots.distinct().join(people, F.upper(F.trim("cod_aai")) == F.col("code")).groupBy("crm_id", F.col("data_ref").alias("at")).agg(
+        F.countDistinct(F.when(F.col("status_cliente"), F.trim("cod_xp"))).cast("double").alias("clientes_ativos"), F.avg(held).alias("diversificacao"))
+    clients = books_by_day.unpivot(["crm_id", "at"], ["clientes_ativos", "diversificacao"], "metric", "value").select(
+        "crm_id", month_start("at").alias("month"), "metric", "value", "at")
     vs_bench = benchmark_comparison(b.account_snapshots, build_client_returns(b.return_reports),
                                     monthly_benchmark(latest_rates(b.cdi_daily)))
     bench = by_advisor(vs_bench, "cod_assessor", {"rentab_acima_cdi": F.col("share_above") * 100})
@@ -105,11 +115,14 @@ def person_month_metrics(spark: SparkSession, path: str) -> DataFrame:
         "crm_id", month_start("data_ref").alias("month")).agg(F.count(F.lit(1)).cast("double").alias("value")) \
         .select("crm_id", "month", F.lit("evasoes").alias("metric"), "value")
     measures = (flows.unionByName(nps).unionByName(book).unionByName(revenue).unionByName(bench)
-                .unionByName(activity).unionByName(churn))
+                .unionByName(activity).unionByName(churn).unionByName(clients, allowMissingColumns=True))
     return with_events(measures)
 
 
 def with_events(measures: DataFrame) -> DataFrame:
+    """Adds what ``COUNT`` adds up, and the date ``at`` that ``LAST`` goes by: the month, unless a measure has dates of its own."""
+    own = F.col("at") if "at" in measures.columns else F.lit(None)
+    measures = measures.withColumn("at", F.coalesce(own, F.col("month")))
     one_each = F.when(F.col("value").isNotNull(), 1.0).otherwise(0.0)
     return measures.withColumn("events", F.when(F.col("metric").isin(*COUNTED_METRICS), F.col("value")).otherwise(one_each))
 
@@ -133,11 +146,12 @@ def evaluate_indicators(catalog: DataFrame, keys: DataFrame, metrics: DataFrame)
     v = F.col("value")
     realized = values.groupBy("crm_id", "indicator_code", F.col("month").alias("period_start"), "_func").agg(
         F.sum(v).alias("_sum"), F.avg(v).alias("_avg"), F.sum("events").alias("_count"),
-        F.min(v).alias("_min"), F.max(v).alias("_max"))
+        F.min(v).alias("_min"), F.max(v).alias("_max"),
+        F.max_by(v, "at").alias("_last"))
     func = F.col("_func")
     pick = (F.when(func == "SUM", F.col("_sum")).when(func == "AVG", F.col("_avg"))
             .when(func == "COUNT", F.col("_count")).when(func == "MIN", F.col("_min"))
-            .when(func == "MAX", F.col("_max")))
+            .when(func == "MAX", F.col("_max")).when(func == "LAST", F.col("_last")))
     realized = realized.select("crm_id", "indicator_code", "period_start", pick.alias("realized_value"))
     rows = keys.select(*CARD_KEYS).join(
         catalog_checked.select("indicator_code", "formula", "error"), "indicator_code", "left").join(
@@ -271,10 +285,18 @@ def trend_rows(scores: DataFrame) -> DataFrame:
     return out.withColumn("trend", trend)
 
 
-def validate_cards(cards: DataFrame, weights: DataFrame) -> DataFrame:
+def assigned_people(feed: DataFrame, months: DataFrame, as_of: dt.date) -> DataFrame:
+    """People of the typed assignment sheet in each of ``months`` that an assignment of theirs covers, whether or not it could be loaded."""
+    until = F.least(F.coalesce("valid_to", F.lit(as_of)), F.lit(as_of))
+    covered = feed.filter(F.col("valid_from") <= until).select(F.col("codigo_assessor_crm").alias("crm_id"), F.explode(F.sequence(
+        month_start("valid_from"), month_start(until), F.expr("INTERVAL 1 MONTH"))).alias("period_start")).distinct()
+    return covered.join(F.broadcast(months), "period_start", "left_semi")
+
+
+def validate_cards(cards: DataFrame, expected: DataFrame) -> DataFrame:
     """Eight checks on scorecard rows, one finding per problem.
 
-    ``weights`` holds the assignments in force by month: whoever has one is expected to have a card that month.
+    ``expected`` lists the people who should have a card, by month.
     """
     null_s = F.lit(None).cast("string")
 
@@ -282,7 +304,9 @@ def validate_cards(cards: DataFrame, weights: DataFrame) -> DataFrame:
         return df.select(F.lit(check).alias("check"), "crm_id", code.alias("indicator_code"),
                          date.alias("period_start"), severity.alias("severity"), detail.cast("string").alias("detail"))
 
-    absent = weights.select("crm_id", "period_start").distinct().join(cards, ["crm_id", "period_start"], "left_anti")
+    person = F.upper(F.trim("crm_id"))
+    carded = cards.select(person.alias("crm_id"), "period_start").distinct()
+    absent = expected.select(person.alias("crm_id"), "period_start").distinct().join(carded, ["crm_id", "period_start"], "left_anti")
     missing = finding(absent, "missing_person", F.lit("ERROR"), null_s, F.col("period_start"), F.lit(None))
     card = cards.filter(F.col("indicator_type") == CARD)
     sums = card.groupBy("crm_id", "period_start").agg(F.sum("weight").alias("_w")).filter(F.abs(F.col("_w") - 100) > 0.01)
@@ -346,8 +370,8 @@ class Scorecards:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        """Person-month metrics, stored once: every scorecard view reads them."""
-        return materialize(person_month_metrics(self.spark, self.path))
+        """Person-month metrics: every scorecard view reads the stored ones while the landed tables are unchanged."""
+        return stored_mart(self.spark, self.path, "person_metrics", METRIC_TABLES, lambda: person_month_metrics(self.spark, self.path))
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -410,7 +434,8 @@ def scorecard_trend(spark: SparkSession, path: str) -> DataFrame:
 def scorecard_validation(spark: SparkSession, path: str) -> DataFrame:
     """Eight data-quality checks on the scorecard rows."""
     s = Scorecards(spark, path)
-    return validate_cards(s.cards, s.weights)
+    months = s.cards.select("period_start").distinct()
+    return validate_cards(s.cards, assigned_people(s.goals.assignments_feed, months, s.as_of))
 
 
 def scorecard_visibility(spark: SparkSession, path: str, viewer: str | None = None) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.materialize import store_columns
+from ledgerlake.operators.stored_marts import folder_store
 from ledgerlake.operators.table_store import TableStore
-from ledgerlake.plans.closing import folder_store
 from ledgerlake.sources.bronze import Bronze
 
 POSITION = ("source_file", "row_no")

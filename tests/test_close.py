@@ -1,10 +1,13 @@
 """The monthly close and the movement load on small rows made up for the tests."""
 
 import datetime as dt
+import os
+import shutil
 
 import pytest
 from test_plans import plan_text
 
+from ledgerlake.operators.stored_marts import folder_store
 from ledgerlake.plans import closing, net_flow
 from ledgerlake.sources.bronze import SCHEMAS, Bronze
 from ledgerlake.sources.flows import load_movements, parsed_sheet_body, store_movements
@@ -43,8 +46,8 @@ def test_close_merges_both_marts_and_audits_failures_too(spark, sf_tiny, scratch
 
 
 def test_each_landed_folder_has_its_own_store(spark):
-    assert closing.folder_store(spark, "/a/", None).root == closing.folder_store(spark, "/a", None).root
-    assert closing.folder_store(spark, "/a", None).root != closing.folder_store(spark, "/b", None).root
+    assert folder_store(spark, "/a/", None).root == folder_store(spark, "/a", None).root
+    assert folder_store(spark, "/a", None).root != folder_store(spark, "/b", None).root
 
 
 def test_movement_rows_are_not_shuffled_by_file(spark, sf_tiny):
@@ -66,3 +69,18 @@ def test_repeated_snapshots_value_transfers_alike_in_any_order(spark):
     for order in (rows, rows[::-1]):
         snapshots = spark.createDataFrame([(*r, None) for r in order], schema).repartition(3)
         assert [int(r.value) for r in net_flow.redemption_facts(movements, transfer, snapshots).collect()] == [-30]
+
+
+def test_reports_read_the_stored_mart_until_the_input_changes(spark, sf_tiny, scratch):
+    for name in net_flow.MART_TABLES:
+        os.makedirs(f"{scratch}/{name}.parquet")
+        shutil.copy(f"{sf_tiny}/{name}.parquet", f"{scratch}/{name}.parquet/part.parquet")
+    first = sorted(map(str, net_flow.flow_by_team(spark, scratch).collect()))
+    version = folder_store(spark, scratch).current_version("mart_advisor_mart")
+    again = net_flow.flow_by_team(spark, scratch)
+    assert "mart_advisor_mart" in again.inputFiles()[0] and not any("flow_sheet_rows" in f for f in again.inputFiles())
+    assert sorted(map(str, again.collect())) == first
+    assert net_flow.advisor_flow_rank(spark, scratch).count() and folder_store(spark, scratch).current_version("mart_advisor_mart") == version
+    shutil.copy(f"{scratch}/flow_sheet_rows.parquet/part.parquet", f"{scratch}/flow_sheet_rows.parquet/more.parquet")
+    net_flow.flow_by_team(spark, scratch).count()
+    assert folder_store(spark, scratch).current_version("mart_advisor_mart") != version

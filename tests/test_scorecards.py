@@ -24,15 +24,16 @@ def card(person, month, attainment=100.0, weight=100.0, code="A", team=1, **othe
 def test_counts_add_up_events_and_metrics_without_rows_are_known(spark):
     catalog = spark.createDataFrame(
         [("LOST", "COUNT(evasoes)"), ("FLOW", "COUNT(captacao_bruta)"), ("NPS", "AVG(nps_assessor)"),
-         ("ODD", "SUM(moon_phase)"), ("BAD", "LAST(evasoes)"), ("NONE", None)], "indicator_code string, formula string")
+         ("ODD", "SUM(moon_phase)"), ("BAD", "MEDIAN(evasoes)"), ("END", "last(clientes_ativos)"), ("NONE", None)], "indicator_code string, formula string")
     metrics = scorecard.with_events(spark.createDataFrame(
-        [("p", JAN, "evasoes", 12.0), ("p", JAN, "captacao_bruta", 500.0)],
-        "crm_id string, month date, metric string, value double"))
+        [("p", JAN, "evasoes", 12.0, None), ("p", JAN, "captacao_bruta", 500.0, None), ("p", JAN, "clientes_ativos", 7.0, dt.date(2025, 1, 31)),
+         ("p", JAN, "clientes_ativos", 9.0, dt.date(2025, 1, 15))],
+        "crm_id string, month date, metric string, value double, at date"))
     keys = catalog.selectExpr("'p' AS crm_id", "indicator_code", "DATE '2025-01-01' AS period_start")
     got = {r.indicator_code: (r.realized_value, r.error)
            for r in scorecard.evaluate_indicators(catalog, keys, metrics).collect()}
     assert got == {"LOST": (12.0, None), "FLOW": (1.0, None), "NPS": (None, None), "ODD": (None, "unknown metric"),
-                   "BAD": (None, "unsupported formula"), "NONE": (None, "unsupported formula")}
+                   "BAD": (None, "unsupported formula"), "END": (7.0, None), "NONE": (None, "unsupported formula")}
 
 
 def test_percentiles_compare_scored_people_only(spark):
@@ -118,3 +119,12 @@ def test_every_scorecard_job_runs_over_landed_tables(spark, sf_tiny):
     assert cards.count() == cards.select(*scorecard.CARD_KEYS).distinct().count() > 0
     visible = scorecard.scorecard_visibility(spark, sf_tiny)
     assert 0 <= visible.count() < cards.count()
+
+
+def test_people_of_the_sheet_without_a_card_are_reported(spark):
+    feed = spark.createDataFrame([("P ", dt.date(2025, 1, 10), dt.date(2025, 2, 1)), ("Q", dt.date(2025, 2, 1), None), ("R", None, None)],
+                                 "codigo_assessor_crm string, valid_from date, valid_to date")
+    cards = spark.createDataFrame([card("p", JAN), card("x", FEB), card("x", MAR)], CARD_SCHEMA)
+    expected = scorecard.assigned_people(feed, cards.select("period_start").distinct(), AS_OF)
+    found = scorecard.validate_cards(cards, expected).where("check = 'missing_person'")
+    assert sorted((r.crm_id, r.period_start) for r in found.collect()) == [("P", FEB), ("Q", FEB), ("Q", MAR)]
