@@ -129,12 +129,13 @@ def build_assignments_feed(raw: DataFrame, indicators_feed: DataFrame) -> DataFr
     known = typed.join(codes, typed["indicator_code"] == codes["_code"], "left").withColumn(
         "indicator_exists", F.col("_code").isNotNull()).drop("_code")
     sums = known.groupBy("codigo_assessor_crm", "valid_from").agg(
-        F.sum(F.when(F.col("indicator_type") == CARD, F.col("weight"))).alias("weight_sum"))
+        F.sum(F.when(F.col("indicator_type") == CARD, F.col("weight"))).alias("weight_sum"),
+        F.count_if(F.col("indicator_type") == CARD).alias("_cards"))
     joined = join_null_safe(known, sums, ["codigo_assessor_crm", "valid_from"])
     return joined.select(
         "load_timestamp", "row_number", "codigo_assessor_crm", "indicator_code", "indicator_type",
         "weight", "valid_from", "valid_to", "indicator_exists", "weight_sum",
-        (F.abs(F.col("weight_sum") - 100) <= 0.01).alias("weight_sum_valid"),
+        F.when(F.col("_cards") == 0, True).otherwise(F.abs(F.col("weight_sum") - 100) <= 0.01).alias("weight_sum_valid"),
     )
 
 
@@ -376,7 +377,8 @@ def goals_of_person(targets: DataFrame, history: DataFrame, dimension: DataFrame
     every person is listed.
     """
     rows = targets if crm_id is None else targets.filter(F.upper("crm_id") == crm_id.strip().upper())
-    weights = in_force(history, as_of).groupBy("crm_id", "indicator_code").agg(F.max("weight").alias("weight"))
+    weights = in_force(history, as_of).groupBy("crm_id", "indicator_code").agg(
+        F.max(F.struct("valid_from", "weight"))["weight"].alias("weight"))
     names = dimension.select("indicator_code", "indicator_name")
     joined = rows.join(names, "indicator_code", "left").join(weights, ["crm_id", "indicator_code"], "left")
     meta, low, high = F.col("valor_meta"), F.col("valor_minimo"), F.col("valor_superacao")
@@ -439,7 +441,7 @@ def row_findings(indicators: DataFrame, assignments: DataFrame, targets: DataFra
 
 
 def setup_findings(history: DataFrame, targets: DataFrame, dimension: DataFrame, ano: int, trimestre: int) -> DataFrame:
-    """Findings on a quarter's goal setup, one row per problem."""
+    """Findings on a quarter's goal setup, each once, even if several assignment rows cause it."""
     types = dimension.select("indicator_code", "indicator_type")
     current = history.filter((F.col("ano") == ano) & (F.col("trimestre") == trimestre) & F.col("is_current")) \
         .join(types, "indicator_code", "left")
@@ -461,7 +463,8 @@ def setup_findings(history: DataFrame, targets: DataFrame, dimension: DataFrame,
                          date.alias("period_start"), F.lit("PROBLEMA").alias("severity"),
                          detail.cast("string").alias("detail"))
 
-    weighted = problem(current.filter(F.col("indicator_type").isin("GATILHO", "KPI") & (F.col("weight") > 0)),
+    once = current.groupBy("crm_id", "indicator_code", "indicator_type").agg(F.max("weight").alias("weight"))
+    weighted = problem(once.filter(F.col("indicator_type").isin("GATILHO", "KPI") & (F.col("weight") > 0)),
                        "weighted_non_card", F.col("indicator_code"), null_date, F.col("weight"))
     dups = current.groupBy("crm_id", "indicator_code").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     duplicate = problem(dups, "duplicate", F.col("indicator_code"), null_date, F.col("_n"))
@@ -470,7 +473,7 @@ def setup_findings(history: DataFrame, targets: DataFrame, dimension: DataFrame,
                              "target_without_assignment", F.col("indicator_code"), F.col("period_start"),
                              F.col("valor_meta"))
     targeted = months.select("crm_id", "indicator_code").distinct()
-    untargeted = problem(current.filter(F.col("indicator_type") == CARD).join(
+    untargeted = problem(once.filter(F.col("indicator_type") == CARD).join(
         targeted, ["crm_id", "indicator_code"], "left_anti"),
         "assignment_without_target", F.col("indicator_code"), null_date, F.col("weight"))
     incoherent = problem(months.filter(F.coalesce(F.col("valor_minimo") > F.col("valor_meta"), F.lit(False))
@@ -607,10 +610,10 @@ def current_assignments(spark: SparkSession, path: str) -> DataFrame:
     return weights_in_force(g.history, g.dimension, g.as_of)
 
 
-def person_goals(spark: SparkSession, path: str) -> DataFrame:
-    """Targets with names, weight in force and coherence status (every person)."""
-    g = GoalTables(spark, path)
-    return goals_of_person(g.targets, g.history, g.dimension, g.as_of)
+def person_goals(spark: SparkSession, path: str, crm_id: str | None = None, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Targets of one person, or of everyone, with names, the weight in force on a date and a coherence status."""
+    g = GoalTables(spark, path, as_of)
+    return goals_of_person(g.targets, g.history, g.dimension, as_of, crm_id)
 
 
 def goal_load_status(spark: SparkSession, path: str) -> DataFrame:

@@ -98,7 +98,9 @@ asg0 AS (
 asg AS (
     SELECT *, indicator_code IN (SELECT indicator_code FROM ind_feed) AS indicator_exists,
         sum(CASE WHEN indicator_type = 'CARD' THEN weight END)
-            OVER (PARTITION BY codigo_assessor_crm, valid_from) AS weight_sum
+            OVER (PARTITION BY codigo_assessor_crm, valid_from) AS weight_sum,
+        count(*) FILTER (WHERE indicator_type = 'CARD')
+            OVER (PARTITION BY codigo_assessor_crm, valid_from) AS cards
     FROM asg0
 ),
 tgt0 AS (
@@ -196,7 +198,8 @@ INDICATORS_FEED_SQL = "WITH " + GOAL_CTES + "SELECT * FROM ind_feed"
 
 ASSIGNMENTS_FEED_SQL = "WITH " + GOAL_CTES + """
 SELECT load_timestamp, row_number, codigo_assessor_crm, indicator_code, indicator_type, weight, valid_from, valid_to,
-    indicator_exists, weight_sum, abs(weight_sum - 100) <= 0.01 AS weight_sum_valid
+    indicator_exists, weight_sum,
+    CASE WHEN cards = 0 THEN true ELSE abs(weight_sum - 100) <= 0.01 END AS weight_sum_valid
 FROM asg
 """
 
@@ -223,7 +226,7 @@ GROUP BY h.crm_id, d.indicator_type
 """
 
 PERSON_GOALS_SQL = "WITH " + GOAL_CTES + """,
-w AS (SELECT crm_id, indicator_code, max(weight) AS weight FROM in_force GROUP BY ALL)
+w AS (SELECT crm_id, indicator_code, max({'since': valid_from, 'weight': weight}).weight AS weight FROM in_force GROUP BY crm_id, indicator_code)
 SELECT t.crm_id, t.indicator_code, d.indicator_name, t.period_start, t.valor_meta, t.valor_minimo,
     t.valor_superacao, w.weight,
     CASE WHEN t.valor_meta = 0 THEN 'sem meta'
@@ -382,8 +385,8 @@ SELECT 'card_weight' AS "check", crm_id, CAST(NULL AS VARCHAR) AS indicator_code
     CAST(s AS VARCHAR) AS detail
 FROM card WHERE s <> 100
 UNION ALL
-SELECT 'weighted_non_card', crm_id, indicator_code, NULL, 'PROBLEMA', CAST(weight AS VARCHAR)
-FROM cur WHERE indicator_type IN ('GATILHO', 'KPI') AND weight > 0
+SELECT 'weighted_non_card', crm_id, indicator_code, NULL, 'PROBLEMA', CAST(max(weight) AS VARCHAR)
+FROM cur WHERE indicator_type IN ('GATILHO', 'KPI') AND weight > 0 GROUP BY crm_id, indicator_code
 UNION ALL
 SELECT 'duplicate', crm_id, indicator_code, NULL, 'PROBLEMA', CAST(count(*) AS VARCHAR)
 FROM cur GROUP BY crm_id, indicator_code HAVING count(*) > 1
@@ -391,9 +394,10 @@ UNION ALL
 SELECT 'target_without_assignment', q.crm_id, q.indicator_code, q.period_start, 'PROBLEMA', CAST(q.valor_meta AS VARCHAR)
 FROM qm q WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.crm_id = q.crm_id AND c.indicator_code = q.indicator_code)
 UNION ALL
-SELECT 'assignment_without_target', c.crm_id, c.indicator_code, NULL, 'PROBLEMA', CAST(c.weight AS VARCHAR)
+SELECT 'assignment_without_target', c.crm_id, c.indicator_code, NULL, 'PROBLEMA', CAST(max(c.weight) AS VARCHAR)
 FROM cur c WHERE c.indicator_type = 'CARD'
   AND NOT EXISTS (SELECT 1 FROM qm q WHERE q.crm_id = c.crm_id AND q.indicator_code = c.indicator_code)
+GROUP BY c.crm_id, c.indicator_code
 UNION ALL
 SELECT 'incoherent_bounds', crm_id, indicator_code, period_start, 'PROBLEMA',
     concat_ws('/', CAST(valor_minimo AS VARCHAR), CAST(valor_meta AS VARCHAR), CAST(valor_superacao AS VARCHAR))
