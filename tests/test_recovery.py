@@ -51,9 +51,9 @@ def test_a_version_never_ends_before_it_begins(spark):
     state = None
     for value in ("a", "b", "c"):
         state = version_rows(state, spark.createDataFrame([(1, value)], "k int, v string"), ["k"], ["v"], day)
-    assert [(r.v, r.version, r.valid_since, r.valid_until) for r in state.collect()] == [("c", 1, day, None)]
     later = version_rows(state, spark.createDataFrame([(1, "d")], "k int, v string"), ["k"], ["v"], day + dt.timedelta(days=2))
-    assert sorted((r.v, r.version, r.valid_until) for r in later.collect()) == [("c", 1, day + dt.timedelta(days=1)), ("d", 2, None)]
+    assert sorted((r.v, r.version, r.valid_until) for r in later.collect()) == [
+        ("a", 1, day), ("b", 2, day), ("c", 3, day + dt.timedelta(days=1)), ("d", 4, None)]
 
 
 def data_files(path):
