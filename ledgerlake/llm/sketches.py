@@ -1,8 +1,10 @@
 """A count-min sketch of anchors, counted up to two, that tells which windows can repeat.
 
 Every task sketches its own rows; the partial sketches are merged block by
-block on the cluster, and one bit a counter (counted at least twice) is sent to
-all workers.  A counter never counts too little, so no repeated window is lost.
+block on the cluster, and one bit a counter (counted at least twice) is stored in
+the shared folder.  Workers get these files as files, so no process but theirs
+ever holds the sketch.  A counter never counts too little, so no repeated window
+is lost.
 """
 
 from __future__ import annotations
@@ -12,30 +14,38 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyarrow import parquet
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.materialize import store_columns
+
 BLOCK_BITS = 16
 LEAST_BITS = 20
 FLUSH = 1 << 22
 
 
 class CounterSets:
-    """One bit set for each row of the sketch: the counters that reached two.  Sent compressed, unpacked once a worker."""
+    """One bit set for each row of the sketch: the counters that reached two.  Read from ``files`` once a worker."""
 
-    def __init__(self, sets: np.ndarray):
-        self.shape, self.packed, self.unpacked = sets.shape, pa.compress(sets.tobytes(), "zstd", asbytes=True), None
+    def __init__(self, files: list[str], bits: int, rows: int):
+        self.files, self.shape, self.unpacked = files, (rows, 1 << (bits - 3)), None
 
     def rows(self) -> np.ndarray:
         if self.unpacked is None:
-            size = self.shape[0] * self.shape[1]
-            self.unpacked = np.frombuffer(pa.decompress(self.packed, size, "zstd"), np.uint8).reshape(self.shape)
+            width = 1 << (BLOCK_BITS - 3)
+            sets = np.zeros((self.shape[0] * self.shape[1] // width, width), np.uint8)
+            for file in self.files:
+                for batch in parquet.ParquetFile(SparkFiles.get(file)).iter_batches(1024):
+                    for block, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                        sets[block] = np.frombuffer(pa.decompress(packed.as_buffer(), width, "zstd"), np.uint8)
+            self.unpacked = sets.reshape(self.shape)
         return self.unpacked
 
 
 def counter_bits(docs: DataFrame, text: str, bytes_per_anchor: float, most: int = 32) -> int:
-    """log2 of the counters in a row: about twelve for each anchor, 2**``most`` at the most (2**29 bytes to send a row).
+    """log2 of the counters in a row: about twelve for each anchor, 2**``most`` at the most (2**29 bytes a row in each worker).
 
     A corpus too large for that makes the sketch pass more windows; what is found stays the same.
     """
@@ -50,7 +60,7 @@ def cells(anchor: np.ndarray, bits: int, row: int) -> np.ndarray:
 
 def repeated_anchors(docs: DataFrame, text: str, anchors_of: Callable[[pa.Array], Iterator[np.ndarray]],
                      bits: int, rows: int) -> Broadcast:
-    """The ``CounterSets`` of all texts, sent to the workers.
+    """The ``CounterSets`` of all texts, for use in workers; its files stay with the Spark application.
 
     ``anchors_of`` yields the hash of every anchor occurrence of a text column;
     ``rows`` is 1 or 2.
@@ -91,17 +101,15 @@ def repeated_anchors(docs: DataFrame, text: str, anchors_of: Callable[[pa.Array]
                 twice[c[once[c]]] = True
                 once[c] = True
         if seen:
-            bits_set = [np.packbits(twice).tobytes() for _, twice in seen.values()]
+            bits_set = [pa.compress(np.packbits(twice), "zstd", asbytes=True) for _, twice in seen.values()]
             yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.int32()), pa.array(bits_set, pa.binary())], names=["block", "cells"])
 
     schema = "block int, cells binary"
-    merged = docs.select(text).mapInArrow(sketch, schema).repartition("block").mapInArrow(merge, schema)
-    size = 1 << (bits - 3)
-    sets = np.zeros(rows * size, np.uint8)
-    width = 1 << (BLOCK_BITS - 3)
-    for block, packed in merged.collect():
-        sets[block * width: (block + 1) * width] = np.frombuffer(packed, np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(CounterSets(sets.reshape(rows, size)))
+    merged = store_columns(docs.select(text).mapInArrow(sketch, schema).repartition("block").mapInArrow(merge, schema))
+    context, files = docs.sparkSession.sparkContext, merged.inputFiles()
+    for file in files:
+        context.addFile(file)
+    return context.broadcast(CounterSets([file.rpartition("/")[2] for file in files], bits, rows))
 
 
 def can_repeat(anchor: np.ndarray, counters: CounterSets) -> np.ndarray:
