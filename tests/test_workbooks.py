@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import tracemalloc
 import zipfile
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
-from ledgerlake.sources.workbooks import EMPTY, column_index, ingest_workbooks, read_workbooks, route, sheet_columns
+from ledgerlake.sources.workbooks import EMPTY, _parse_batches, column_index, ingest_workbooks, read_workbooks, route, sheet_columns
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 DOC = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -113,3 +115,25 @@ def test_date_styled_numbers_are_dates_and_nested_folders_stay_out(spark, scratc
     write_book(os.path.join(scratch, "processed", "captacao_2024-01-03.xlsx"), f'<row r="1">{cells}</row>')
     assert [(r.source_file, r.cells) for r in read_workbooks(spark, scratch).collect()] == [
         ("captacao_2024-02-03.xlsx", ["45296", "2024-01-05", "2024-01-05 12:00:00", "45296", "1e99"])]
+
+
+def test_large_workbook_is_read_in_little_memory(scratch):
+    # Made-up cells for the test: 40,000 rows of six numbers.
+    path = os.path.join(scratch, "captacao_2024-02-03.xlsx")
+    write_book(path, "".join(f'<row r="{r}">{"".join(f"<c><v>{r + c}</v></c>" for c in range(6))}</row>' for r in range(1, 40001)))
+    with open(path, "rb") as book:
+        batch = pa.RecordBatch.from_pydict({"path": [path], "content": [book.read()]})
+    tracemalloc.start()
+    rows, cells = 0, None
+    for part in _parse_batches(iter([batch])):
+        rows, cells = rows + part.num_rows, part.column(2)[-1].as_py()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (rows, cells) == (40000, [str(40000 + c) for c in range(6)])
+    assert peak < 24 << 20
+
+
+def test_workbook_damaged_at_its_end_gives_no_rows(spark, scratch):
+    # Made-up damage: the last row is never closed.
+    write_book(os.path.join(scratch, "captacao_2024-02-03.xlsx"), '<row r="1"><c><v>1</v></c></row>' * 5000 + "<row>")
+    assert [(r.row_no, r.error) for r in read_workbooks(spark, scratch).collect()] == [(None, "unreadable workbook: ParseError")]
