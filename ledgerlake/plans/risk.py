@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_index
+from ledgerlake.operators.materialize import store_columns
 from ledgerlake.operators.temporal import asof_lookup
 from ledgerlake.plans.net_flow import NetFlowInputs, stacked_flows
 from ledgerlake.plans.wealth import month_end_positions
@@ -47,12 +48,12 @@ def account_month_features(flows: DataFrame, snapshots: DataFrame, answers: Data
         F.count_if(F.col("is_inflow")).alias("inflows"),
         F.count_if(~F.col("is_inflow")).alias("redemptions"),
     )
-    ends = month_end_positions(snapshots).select(
+    ends = store_columns(month_end_positions(snapshots).select(
         F.col("cod_xp").try_cast("bigint").alias("cod_xp"), "month", "data_ref",
         F.col("net_em_m").cast("double").alias("custody"),
         F.col("aplicacao_financeira_declarada").cast("double").alias("declared"),
         "data_cadastro", "status_cliente",
-    ).filter(F.col("cod_xp").isNotNull())
+    ).filter(F.col("cod_xp").isNotNull()))
     rows = ends.join(per_month, ["cod_xp", "month"], "left").fillna(0, ["net_flow", "inflows", "redemptions"])
     rows = rows.withColumn("_mi", month_index("month"))
     trailing = Window.partitionBy("cod_xp").orderBy("_mi").rangeBetween(-2, 0)
@@ -66,7 +67,7 @@ def account_month_features(flows: DataFrame, snapshots: DataFrame, answers: Data
     )
     labels = per_month.select("cod_xp", (month_index("month") - 1).alias("_mi"),
                               (F.col("redemptions") > 0).alias("_redeems"))
-    last_month = rows.agg(F.max("_mi")).scalar()
+    last_month = ends.agg(F.max(month_index("month"))).scalar()
     rows = rows.join(labels, ["cod_xp", "_mi"], "left").withColumn(
         "label", F.when(F.col("_mi") < last_month, F.coalesce(F.col("_redeems").cast("double"), F.lit(0.0))))
 
@@ -101,7 +102,11 @@ def holdout_start(features: DataFrame, months: int = HOLDOUT_MONTHS):
 
 
 def fit_and_score(features: DataFrame, months: int = HOLDOUT_MONTHS) -> DataFrame:
-    """Fit on labelled months before the hold-out window; score every row."""
+    """Fit on labelled months before the hold-out window; score every row.
+
+    The features are stored first, for the hold-out window, the fit and the scores each read them.
+    """
+    features = store_columns(features)
     start = holdout_start(features, months)
     rows = features.fillna(0.0, list(FEATURES)).withColumn("is_holdout", F.col("month") >= start)
     train = rows.filter(F.col("label").isNotNull() & ~F.col("is_holdout"))
