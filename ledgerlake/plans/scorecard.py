@@ -63,6 +63,20 @@ def _bands(value: Column, bands, otherwise) -> Column:
     return F.when(value.isNotNull(), expr.otherwise(otherwise))
 
 
+def books_by_day(snapshots: DataFrame, people: DataFrame) -> DataFrame:
+    """Active clients and mean number of asset classes held, per person and day; a row that was delivered twice counts once.
+
+    Rows are told apart by two hashes of all their cells, so that only the cells counted here are shuffled.
+    """
+    cells = [part for c in snapshots.columns for part in (F.col(c).isNull(), F.col(c))]
+    held = sum(F.when(F.col(c) > 0, 1).otherwise(0) for c in ASSET_CLASSES)
+    rows = snapshots.select(
+        F.upper(F.trim("cod_aai")).alias("_aai"), F.col("data_ref").alias("at"), F.when(F.col("status_cliente"), F.trim("cod_xp")).alias("_active"),
+        held.alias("_held"), F.xxhash64(*cells).alias("_h1"), F.xxhash64(F.lit(1), *cells).alias("_h2")).distinct()
+    return rows.join(people, rows["_aai"] == people["code"]).groupBy("crm_id", "at").agg(
+        F.countDistinct("_active").cast("double").alias("clientes_ativos"), F.avg("_held").alias("diversificacao"))
+
+
 def person_month_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Long table ``(crm_id, month, metric, value, events)`` of the measures formulas may use.
 
@@ -96,10 +110,7 @@ def person_month_metrics(spark: SparkSession, path: str) -> DataFrame:
                                           month_start("data_ref").alias("month")).agg(
         F.sum("receita_mes").alias("revenue"))
     revenue = by_advisor(revenue, "cod_aai", {"receita_mes": F.col("revenue")})
-    held = sum(F.when(F.col(c) > 0, 1).otherwise(0) for c in ASSET_CLASSES)
-    books_by_day = b.account_snapshots.distinct().join(people, F.upper(F.trim("cod_aai")) == F.col("code")).groupBy("crm_id", F.col("data_ref").alias("at")).agg(
-        F.countDistinct(F.when(F.col("status_cliente"), F.trim("cod_xp"))).cast("double").alias("clientes_ativos"), F.avg(held).alias("diversificacao"))
-    clients = books_by_day.unpivot(["crm_id", "at"], ["clientes_ativos", "diversificacao"], "metric", "value").select(
+    clients = books_by_day(b.account_snapshots, people).unpivot(["crm_id", "at"], ["clientes_ativos", "diversificacao"], "metric", "value").select(
         "crm_id", month_start("at").alias("month"), "metric", "value", "at")
     vs_bench = benchmark_comparison(b.account_snapshots, build_client_returns(b.return_reports),
                                     monthly_benchmark(latest_rates(b.cdi_daily)))

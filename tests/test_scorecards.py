@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.plans import scorecard
 
@@ -128,3 +129,19 @@ def test_people_of_the_sheet_without_a_card_are_reported(spark):
     expected = scorecard.assigned_people(feed, cards.select("period_start").distinct(), AS_OF)
     found = scorecard.validate_cards(cards, expected).where("check = 'missing_person'")
     assert sorted((r.crm_id, r.period_start) for r in found.collect()) == [("P", FEB), ("Q", FEB), ("Q", MAR)]
+
+
+def test_books_by_day_shuffle_only_counted_cells(spark):
+    """Made-up snapshots: a row delivered twice counts once, rows that differ only in which cell is empty count both."""
+    from ledgerlake.plans.scorecard import ASSET_CLASSES, books_by_day
+
+    classes = [F.lit(1).alias(c) if i == 0 else F.col("held").alias(c) for i, c in enumerate(ASSET_CLASSES)]
+    rows = [("a1", "1", 1, 5, None), ("a1", "1", 1, 5, None), ("a1", "1", 1, None, 5), ("a1", "2", 0, 5, None)]
+    snapshots = spark.createDataFrame(rows, "cod_aai string, cod_xp string, held int, receita_mes int, receita_futuros int").select(
+        "*", F.lit("2024-01-31").cast("date").alias("data_ref"), F.lit(True).alias("status_cliente"), *classes)
+    people = spark.createDataFrame([("A1", "p")], "code string, crm_id string")
+    books = books_by_day(snapshots, people)
+    n = len(ASSET_CLASSES)
+    assert [(r.clientes_ativos, r.diversificacao) for r in books.collect()] == [(2.0, (2 * n + 1) / 3)]
+    exchanges = [line for line in books._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("receita_mes" in line for line in exchanges)
