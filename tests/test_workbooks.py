@@ -9,7 +9,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
-from ledgerlake.sources.workbooks import EMPTY, _parse_batches, column_index, ingest_workbooks, read_workbooks, route, sheet_columns
+from ledgerlake.sources.workbooks import EMPTY, _parse_batches, column_index, elements, ingest_workbooks, read_workbooks, route, sheet_columns
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 DOC = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -133,6 +133,22 @@ def test_large_workbook_is_read_in_little_memory(scratch):
     assert peak < 24 << 20
 
 
+def test_memory_does_not_grow_with_the_rows_of_a_sheet(scratch):
+    # Made-up cells for the test: sheets of numbered rows with one cell.
+    def peak(rows):
+        path = os.path.join(scratch, f"captacao_{rows}.xlsx")
+        write_book(path, "".join(f'<row r="{r}"><c><v>{r}</v></c></row>' for r in range(1, rows + 1)))
+        tracemalloc.start()
+        with zipfile.ZipFile(path) as book:
+            found = [int(row.get("r")) for row in elements(book, "xl/worksheets/dados.xml", f"{{{MAIN}}}row") if int(row.get("r")) % 10000 == 0]
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found == list(range(10000, rows + 1, 10000))
+        return most
+
+    assert peak(100_000) < 1.5 * peak(10_000)
+
+
 def test_workbook_damaged_at_its_end_gives_no_rows(spark, scratch):
     # Made-up damage: the last row is never closed.
     write_book(os.path.join(scratch, "captacao_2024-02-03.xlsx"), '<row r="1"><c><v>1</v></c></row>' * 5000 + "<row>")
