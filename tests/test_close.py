@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 import shutil
+from decimal import Decimal
 
 import pytest
 from test_plans import plan_text
 
 from ledgerlake.operators.stored_marts import folder_store
+from ledgerlake.operators.table_store import TableStore
 from ledgerlake.plans import closing, net_flow
 from ledgerlake.sources.bronze import SCHEMAS, Bronze
 from ledgerlake.sources.flows import load_movements, parsed_sheet_body, store_movements
@@ -84,3 +86,20 @@ def test_reports_read_the_stored_mart_until_the_input_changes(spark, sf_tiny, sc
     shutil.copy(f"{scratch}/flow_sheet_rows.parquet/part.parquet", f"{scratch}/flow_sheet_rows.parquet/more.parquet")
     net_flow.flow_by_team(spark, scratch).count()
     assert folder_store(spark, scratch).current_version("mart_advisor_mart") != version
+
+
+def test_a_delivery_is_read_few_times(spark, scratch):
+    # Made-up movements for the test; the count tells how often storing them reads them.
+    kinds = ("source_file string, row_no bigint, data_ref date, cod_xp bigint, cod_aai string, tipo_de_captacao string, sinal_captacao int, "
+             "valor_captacao decimal(18,2), raw_data string, raw_captacao string, reason string")
+    rows = [("captacao_2024-02-01.xlsx", n, dt.date(2024, 1, 1 + n), n, "A1", "ted", 1, Decimal(n), "x", "y", None if n else "bad_date") for n in range(10)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    parsed = spark.createDataFrame(rows, kinds).mapInArrow(counted, kinds)
+    assert store_movements(TableStore(spark, scratch), parsed).count() == 9
+    assert read.value <= 5 * len(rows)
