@@ -6,6 +6,7 @@ import io
 import pytest
 
 from ledgerlake.plans import net_flow, org, returns, surveys, wealth
+from ledgerlake.plans.net_flow import NetFlowInputs
 from ledgerlake.sources import flows
 
 JOBS = [flows.flows_feed_load, net_flow.advisor_net_flow, net_flow.client_net_flow, wealth.client_wealth_monthly,
@@ -52,3 +53,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf_tiny, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] and results[0]
+
+
+def test_marts_read_the_facts_once(spark, sf_tiny):
+    """Both marts are built from stored monthly flows, so their own plans scan no fact rows."""
+    inputs = NetFlowInputs(spark, sf_tiny)
+    for mart in (inputs.advisor_mart, inputs.client_mart):
+        plan = mart._jdf.queryExecution().optimizedPlan().toString()
+        assert "first_in_month" in plan or "last_inflow_in_month" in plan
+        assert "is_inflow" not in plan and "direct_value" not in plan
