@@ -153,3 +153,23 @@ def test_workbook_damaged_at_its_end_gives_no_rows(spark, scratch):
     # Made-up damage: the last row is never closed.
     write_book(os.path.join(scratch, "captacao_2024-02-03.xlsx"), '<row r="1"><c><v>1</v></c></row>' * 5000 + "<row>")
     assert [(r.row_no, r.error) for r in read_workbooks(spark, scratch).collect()] == [(None, "unreadable workbook: ParseError")]
+
+
+def test_workbook_in_a_mounted_folder_is_not_loaded_whole(spark, scratch):
+    # Made-up cell for the test.  Spark refuses to load files longer than the limit.
+    name = "captacao 5%20_2024-02-03.xlsx"
+    write_book(os.path.join(scratch, name), '<row r="1"><c><v>1</v></c></row>')
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "10")
+    try:
+        for folder in (scratch, f"file://{scratch}"):
+            assert [(r.source_file, r.cells) for r in read_workbooks(spark, folder).collect()] == [(name, ["1"])]
+    finally:
+        spark.conf.unset(limit)
+
+
+def test_workbooks_in_a_store_that_only_spark_reaches(spark, scratch):
+    # Made-up cell for the test.
+    write_book(os.path.join(scratch, "captacao_2024-02-03.xlsx"), '<row r="1"><c><v>1</v></c></row>')
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.books.link./landed", f"file://{scratch}")
+    assert [(r.source_file, r.cells) for r in read_workbooks(spark, "viewfs://books/landed").collect()] == [("captacao_2024-02-03.xlsx", ["1"])]
