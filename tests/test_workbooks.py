@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.sources.workbooks import EMPTY, _parse_batches, column_index, elements, ingest_workbooks, read_workbooks, route, sheet_columns
 
@@ -173,3 +174,15 @@ def test_workbooks_in_a_store_that_only_spark_reaches(spark, scratch):
     write_book(os.path.join(scratch, "captacao_2024-02-03.xlsx"), '<row r="1"><c><v>1</v></c></row>')
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.books.link./landed", f"file://{scratch}")
     assert [(r.source_file, r.cells) for r in read_workbooks(spark, "viewfs://books/landed").collect()] == [("captacao_2024-02-03.xlsx", ["1"])]
+
+
+def test_rows_of_a_large_sheet_stay_spread(spark):
+    """Cells made up for the test.  Without small sides that Spark broadcasts by itself, no task may get a sheet whole."""
+    rows = spark.range(1, 4001, 1, 8).selectExpr(
+        "if(id > 0, 'big_2025-01-01.xlsx', '') source_file", "id row_no", "if(id = 1, array('Name'), array(string(id))) cells")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parts = sheet_columns(rows, {"name": "name"}).groupBy(F.spark_partition_id()).agg(F.count("name").alias("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(r.n for r in parts) == 3999 and max(r.n for r in parts) <= 500
